@@ -6,9 +6,14 @@ put them in a new folder under the shared checkpoint folder of the session.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeforge.operators import quality, reports, rollups, star
+from lakeforge.plans import layers, roundtrips
+from lakeforge.sources import catalog
+from lakeforge.sources.workspace import new_run_folder
 from lakeforge.operators.generate import dim_calendar as _calendar
 from lakeforge.plans.inputs import fact, raw, silver
 
@@ -188,3 +193,50 @@ def dq_suite(spark: SparkSession, raw_dir: str) -> DataFrame:
         "orders_lines": silver(spark, raw_dir, "order_lines"),
         "fact_orders": fact(spark, raw_dir),
     })
+
+
+# Layer jobs, views and storage round trips ---------------------------------------------------
+
+def silver_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return layers.silver_refresh(spark, raw_dir, os.path.join(new_run_folder(spark, "silver"), "silver"))
+
+
+def gold_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
+    root = new_run_folder(spark, "gold")
+    silver_dir = os.path.join(root, "silver")
+    layers.write_silver(spark, raw_dir, silver_dir)
+    return layers.gold_refresh(spark, silver_dir, os.path.join(root, "gold"))
+
+
+def layer_row_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    counts, _ = layers.layer_refresh(spark, raw_dir, new_run_folder(spark, "layers"))
+    return counts
+
+
+def silver_quarantine(spark: SparkSession, raw_dir: str) -> DataFrame:
+    root = new_run_folder(spark, "quarantine")
+    return layers.silver_quarantine(
+        spark, raw_dir, os.path.join(root, "silver"), os.path.join(root, "quarantine")
+    )
+
+
+def register_layer_views(spark: SparkSession, raw_dir: str) -> DataFrame:
+    root = new_run_folder(spark, "views")
+    layers.layer_refresh(spark, raw_dir, root)
+    views = catalog.register_parquet_views(spark, os.path.join(root, "gold"))
+    return catalog.view_row_counts(spark, views)
+
+
+def report_views(spark: SparkSession, raw_dir: str) -> DataFrame:
+    root = new_run_folder(spark, "reports")
+    layers.layer_refresh(spark, raw_dir, root)
+    catalog.register_parquet_views(spark, os.path.join(root, "gold"))
+    return catalog.view_row_counts(spark, catalog.define_report_views(spark))
+
+
+def csv_roundtrip(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return roundtrips.csv_roundtrip(spark, raw_dir, new_run_folder(spark, "csv"))
+
+
+def parquet_roundtrip(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return roundtrips.parquet_roundtrip(spark, raw_dir, new_run_folder(spark, "parquet"))
