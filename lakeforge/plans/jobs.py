@@ -10,10 +10,11 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeforge.operators import quality, reports, rollups, star
+from lakeforge.functions.text import normalise_missing
+from lakeforge.operators import customers, inventory, machines, quality, reports, rollups, star
 from lakeforge.plans import layers, roundtrips
 from lakeforge.sources import catalog
-from lakeforge.sources.workspace import new_run_folder
+from lakeforge.sources.workspace import new_run_folder, shared_root
 from lakeforge.operators.generate import dim_calendar as _calendar
 from lakeforge.plans.inputs import fact, raw, silver
 
@@ -240,3 +241,67 @@ def csv_roundtrip(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def parquet_roundtrip(spark: SparkSession, raw_dir: str) -> DataFrame:
     return roundtrips.parquet_roundtrip(spark, raw_dir, new_run_folder(spark, "parquet"))
+
+
+# Stock, customers and machines ------------------------------------------------------------
+
+def inventory_stock_on_hand(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return inventory.inventory_stock_on_hand(silver(spark, raw_dir, "inventory_movements"))
+
+
+def ordered_vs_outbound_daily(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return inventory.ordered_vs_outbound_daily(fact(spark, raw_dir), silver(spark, raw_dir, "inventory_movements"))
+
+
+def customer_rfm(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return customers.customer_rfm(fact(spark, raw_dir), "2025-01-01")
+
+
+def customer_cohort_retention(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return customers.customer_cohort_retention(fact(spark, raw_dir))
+
+
+def customer_duplicate_emails(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return customers.customer_duplicate_emails(silver(spark, raw_dir, "customers"))
+
+
+def customer_identity_clusters(spark: SparkSession, raw_dir: str) -> DataFrame:
+    shared_root(spark)
+    return customers.customer_identity_clusters(silver(spark, raw_dir, "customers"))
+
+
+def machine_daily_availability(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return machines.machine_daily_availability(
+        rollups.agg_downtime_daily(silver(spark, raw_dir, "downtime_events")),
+        silver(spark, raw_dir, "machine_sensor_readings"),
+    )
+
+
+def downtime_reason_pareto(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return machines.downtime_reason_pareto(silver(spark, raw_dir, "downtime_events"))
+
+
+def downtime_merged_daily(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return machines.downtime_merged_daily(silver(spark, raw_dir, "downtime_events"))
+
+
+def mtbf_mttr_per_machine(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return machines.mtbf_mttr_per_machine(silver(spark, raw_dir, "downtime_events"))
+
+
+def downtime_precursor_features(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return machines.downtime_precursor_features(
+        silver(spark, raw_dir, "downtime_events"), silver(spark, raw_dir, "machine_sensor_readings")
+    )
+
+
+def sensor_rolling_anomalies(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return machines.sensor_rolling_anomalies(silver(spark, raw_dir, "machine_sensor_readings"))
+
+
+def machine_silence_gaps(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return machines.machine_silence_gaps(normalise_missing(raw(spark, raw_dir, "machine_sensor_readings")))
+
+
+def ewma_temperature(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return machines.ewma_temperature(silver(spark, raw_dir, "machine_sensor_readings"), 0.1)
