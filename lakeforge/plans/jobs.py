@@ -11,8 +11,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeforge.functions.text import normalise_missing
-from lakeforge.operators import customers, inventory, machines, quality, reports, rollups, star
-from lakeforge.plans import layers, roundtrips
+from lakeforge.operators import (
+    customers,
+    generate,
+    inventory,
+    machines,
+    quality,
+    reports,
+    rollups,
+    sketches,
+    star,
+)
+from lakeforge.plans import bronze, layers, roundtrips
 from lakeforge.sources import catalog
 from lakeforge.sources.workspace import new_run_folder, shared_root
 from lakeforge.operators.generate import dim_calendar as _calendar
@@ -305,3 +315,73 @@ def machine_silence_gaps(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def ewma_temperature(spark: SparkSession, raw_dir: str) -> DataFrame:
     return machines.ewma_temperature(silver(spark, raw_dir, "machine_sensor_readings"), 0.1)
+
+
+# Approximate aggregates ---------------------------------------------------------------------
+
+def approx_distinct_customers_daily(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return sketches.approx_distinct_customers_daily(fact(spark, raw_dir))
+
+
+def approx_order_value_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return sketches.approx_order_value_quantiles(fact(spark, raw_dir))
+
+
+def approx_sensor_quantiles_hourly(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return sketches.approx_sensor_quantiles_hourly(silver(spark, raw_dir, "machine_sensor_readings"))
+
+
+def approx_heavy_hitter_products(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return sketches.approx_heavy_hitter_products(silver(spark, raw_dir, "order_lines"))
+
+
+# Generators, sized by the raw tables they stand in for --------------------------------------
+
+def _rows(spark: SparkSession, raw_dir: str, table: str) -> int:
+    return raw(spark, raw_dir, table).count()
+
+
+def gen_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return generate.gen_customers(spark, _rows(spark, raw_dir, "customers"), seed=42)
+
+
+def gen_products(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return generate.gen_products(spark, _rows(spark, raw_dir, "products"), seed=42)
+
+
+def gen_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return generate.gen_orders(
+        spark, _rows(spark, raw_dir, "order_headers"), _rows(spark, raw_dir, "customers"), seed=42
+    )
+
+
+def gen_order_lines(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return generate.gen_order_lines(
+        spark, _rows(spark, raw_dir, "order_headers"), _rows(spark, raw_dir, "products"), 5, seed=42
+    )
+
+
+def gen_inventory(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return generate.gen_inventory(
+        spark, _rows(spark, raw_dir, "inventory_movements"), _rows(spark, raw_dir, "products"), seed=42
+    )
+
+
+def gen_sensor_readings(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return generate.gen_sensor_readings(spark, _rows(spark, raw_dir, "machine_sensor_readings"), 6, seed=42)
+
+
+def gen_downtime(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return generate.gen_downtime(spark, _rows(spark, raw_dir, "downtime_events"), 6, seed=42)
+
+
+def bronze_row_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    sizes = bronze.BronzeSizes(
+        n_customers=_rows(spark, raw_dir, "customers"),
+        n_products=_rows(spark, raw_dir, "products"),
+        n_orders=_rows(spark, raw_dir, "order_headers"),
+        n_movements=_rows(spark, raw_dir, "inventory_movements"),
+        n_readings=_rows(spark, raw_dir, "machine_sensor_readings"),
+        n_downtime=_rows(spark, raw_dir, "downtime_events"),
+    )
+    return bronze.populate_bronze(spark, new_run_folder(spark, "bronze"), sizes, seed=42)
