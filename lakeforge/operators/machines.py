@@ -266,35 +266,33 @@ def machine_silence_gaps(readings: DataFrame, minutes: int = 30) -> DataFrame:
 
 def machine_sessions(readings: DataFrame, minutes: int = 10) -> DataFrame:
     """Runs of a machine's readings with no silence longer than ``minutes``: session start,
-    end and the number of readings (repeats counted).
+    end and the number of readings (repeats counted)."""
+    return sessions_from_points(_distinct_points(readings), minutes)
+
+
+def sessions_from_points(points: DataFrame, minutes: int = 10) -> DataFrame:
+    """Sessions from distinct (machine_id, t, n, day_no) points, t in microseconds.
 
     A session starts at a machine's first time and at every time more than ``minutes`` after
     the previous one. Each time is assigned the latest start at or before it: within its day by
     a running max, and from earlier days through the small per-(machine, day) table.
     """
-    points = _distinct_points(readings)
-    starts = _gaps(points, minutes * MICROS_PER_MINUTE).select("machine_id", F.col("t").alias("start_t"))
-    first = points.groupBy("machine_id").agg(F.min("t").alias("start_t"))
-    all_starts = starts.unionByName(first).withColumn("is_start", F.lit(True))
-    marked = points.join(
-        all_starts.withColumnRenamed("start_t", "t"), ["machine_id", "t"], "left"
-    )
+    starts = _gaps(points, minutes * MICROS_PER_MINUTE).select("machine_id", "t")
+    first = points.groupBy("machine_id").agg(F.min("t").alias("t"))
+    all_starts = starts.unionByName(first).distinct().withColumn("is_start", F.lit(True))
+    marked = points.join(all_starts, ["machine_id", "t"], "left")
     w = Window.partitionBy("machine_id", "day_no").orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
     local = marked.withColumn("local_start", F.max(F.when(F.col("is_start"), F.col("t"))).over(w))
     last_per_day = marked.where(F.col("is_start")).groupBy("machine_id", "day_no").agg(
         F.max("t").alias("day_last_start")
     )
-    dw = Window.partitionBy("machine_id").orderBy("day_no").rowsBetween(Window.unboundedPreceding, -1)
     # Every day of the machine gets the latest start of any earlier day as its carry.
+    dw = Window.partitionBy("machine_id").orderBy("day_no").rowsBetween(Window.unboundedPreceding, -1)
     day_keys = points.select("machine_id", "day_no").distinct()
-    carry_all = day_keys.join(
-        last_per_day, ["machine_id", "day_no"], "left"
-    ).select(
-        "machine_id",
-        "day_no",
-        F.max("day_last_start").over(dw).alias("carry_start"),
+    carry = day_keys.join(last_per_day, ["machine_id", "day_no"], "left").select(
+        "machine_id", "day_no", F.max("day_last_start").over(dw).alias("carry_start")
     )
-    assigned = local.join(carry_all, ["machine_id", "day_no"], "left").select(
+    assigned = local.join(carry, ["machine_id", "day_no"], "left").select(
         "machine_id", "t", "n", F.coalesce("local_start", "carry_start").alias("start_t")
     )
     sessions = assigned.groupBy("machine_id", "start_t").agg(

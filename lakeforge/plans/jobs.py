@@ -24,6 +24,7 @@ from lakeforge.operators import (
 )
 from lakeforge.plans import bronze, layers, roundtrips
 from lakeforge.sources import catalog
+from lakeforge.streaming import orders, telemetry
 from lakeforge.sources.workspace import new_run_folder, shared_root
 from lakeforge.operators.generate import dim_calendar as _calendar
 from lakeforge.plans.inputs import fact, raw, silver
@@ -385,3 +386,57 @@ def bronze_row_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
         n_downtime=_rows(spark, raw_dir, "downtime_events"),
     )
     return bronze.populate_bronze(spark, new_run_folder(spark, "bronze"), sizes, seed=42)
+
+
+# Streams over the raw folder ------------------------------------------------------------------
+
+def _glob(table: str) -> str:
+    return f"{table}.parquet"
+
+
+def stream_sensor_ingest(spark: SparkSession, raw_dir: str) -> DataFrame:
+    root = new_run_folder(spark, "stream-ingest")
+    return telemetry.stream_sensor_ingest(
+        spark, raw_dir, os.path.join(root, "machine_sensor_readings"), os.path.join(root, "_checkpoint"),
+        name_glob=_glob("machine_sensor_readings"),
+    )
+
+
+def stream_sensor_dedup(spark: SparkSession, raw_dir: str) -> DataFrame:
+    root = new_run_folder(spark, "stream-dedup")
+    return telemetry.stream_sensor_dedup(
+        spark, raw_dir, os.path.join(root, "readings"), os.path.join(root, "_checkpoint"),
+        name_glob=_glob("machine_sensor_readings"),
+    )
+
+
+def stream_sensor_hourly_kpis(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return telemetry.stream_sensor_hourly_kpis(
+        spark, raw_dir, new_run_folder(spark, "stream-kpis"), name_glob=_glob("machine_sensor_readings")
+    )
+
+
+def stream_downtime_daily(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return telemetry.stream_downtime_daily(
+        spark, raw_dir, new_run_folder(spark, "stream-downtime"), name_glob=_glob("downtime_events")
+    )
+
+
+def stream_machine_sessions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return telemetry.stream_machine_sessions(
+        spark, raw_dir, new_run_folder(spark, "stream-sessions"), name_glob=_glob("machine_sensor_readings")
+    )
+
+
+def stream_order_lines_enriched(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return orders.stream_order_lines_enriched(
+        spark, raw_dir, raw_dir, silver(spark, raw_dir, "products"), new_run_folder(spark, "stream-fact"),
+        lines_glob=_glob("order_lines"), headers_glob=_glob("order_headers"),
+    )
+
+
+def stream_daily_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return orders.stream_daily_revenue(
+        spark, raw_dir, raw_dir, silver(spark, raw_dir, "products"), new_run_folder(spark, "stream-revenue"),
+        lines_glob=_glob("order_lines"), headers_glob=_glob("order_headers"),
+    )
