@@ -16,6 +16,7 @@ from lakeforge.operators import (
     generate,
     inventory,
     machines,
+    models,
     quality,
     reports,
     rollups,
@@ -440,3 +441,23 @@ def stream_daily_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
         spark, raw_dir, raw_dir, silver(spark, raw_dir, "products"), new_run_folder(spark, "stream-revenue"),
         lines_glob=_glob("order_lines"), headers_glob=_glob("order_headers"),
     )
+
+
+# Learned models -------------------------------------------------------------------------------
+
+def customer_kmeans_segments(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return models.customer_kmeans_segments(fact(spark, raw_dir))
+
+
+def downtime_risk_model(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return models.downtime_risk_model(
+        silver(spark, raw_dir, "machine_sensor_readings"), silver(spark, raw_dir, "downtime_events")
+    )
+
+
+def demand_forecast_daily(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return models.demand_forecast_daily(fact(spark, raw_dir), silver(spark, raw_dir, "inventory_movements"))
+
+
+def sensor_anomaly_model(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return models.sensor_anomaly_model(silver(spark, raw_dir, "machine_sensor_readings"))
