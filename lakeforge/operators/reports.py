@@ -12,19 +12,17 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeforge.functions.numeric import micros_sum, micros_to_double
 from lakeforge.functions.times import month_start
 from lakeforge.operators.joins import broadcast_if_small
 from lakeforge.operators.star import recent_orders
 
-_DEC = "decimal(28,6)"
-
-
 def _dec_sum(c: str) -> F.Column:
-    return F.sum(F.col(c).cast(_DEC))
+    return micros_sum(c)
 
 
 def _to_double(c: F.Column) -> F.Column:
-    return c.cast("double")
+    return micros_to_double(c)
 
 
 def daily_revenue(fact: DataFrame) -> DataFrame:
@@ -185,7 +183,7 @@ def daily_revenue_7d_avg(fact: DataFrame) -> DataFrame:
 def order_value_histogram(fact: DataFrame, width: float = 100.0) -> DataFrame:
     """Orders and revenue per bucket of order total (``floor(total / width) * width``)."""
     totals = fact.groupBy("order_id").agg(_dec_sum("extended_amount").alias("total"))
-    bucket = (F.floor(F.col("total").cast("double") / width) * width).cast("double")
+    bucket = (F.floor(micros_to_double(F.col("total")) / width) * width).cast("double")
     return totals.groupBy(bucket.alias("bucket")).agg(
         F.count(F.lit(1)).alias("orders"), _to_double(F.sum("total")).alias("revenue")
     )

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeforge.functions.numeric import exact_sum
 from lakeforge.functions.times import floor_hour
 
 
@@ -28,7 +29,7 @@ def approx_order_value_quantiles(fact: DataFrame, qs: tuple[float, ...] = (0.5,
                                  accuracy: int = 10_000) -> DataFrame:
     """Approximate quantiles of order totals; rank error at most 1/accuracy of the orders."""
     totals = fact.groupBy("order_id").agg(
-        F.sum(F.col("extended_amount").cast("decimal(28,6)")).cast("double").alias("total")
+        exact_sum("extended_amount").alias("total")
     ).where(F.col("total").isNotNull())
     values = totals.agg(F.percentile_approx("total", list(qs), accuracy).alias("v"))
     return values.select(

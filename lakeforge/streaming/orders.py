@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeforge import schemas
+from lakeforge.functions.numeric import micros_sum, micros_to_double
 from lakeforge.operators.cleaning import clean_order_lines, clean_orders
 from lakeforge.operators.star import FACT_COLUMNS, fact_orders
 from lakeforge.streaming.common import batch_folder, file_stream, run_available
@@ -71,7 +72,7 @@ def stream_fact_orders(
          .partitionBy("bucket").parquet(fact_dir))
         written = spark.read.parquet(fact_dir).join(touched, "bucket", "left_semi")
         revenue = written.groupBy("bucket", "date").agg(
-            F.sum(F.col("extended_amount").cast("decimal(28,6)")).alias("revenue")
+            micros_sum("extended_amount").alias("revenue")
         )
         (revenue.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(revenue_dir))
@@ -93,5 +94,5 @@ def stream_daily_revenue(spark: SparkSession, lines_source: str, headers_source:
     """Revenue per order date (null date included) maintained from the fact stream."""
     _, revenue_dir = stream_fact_orders(spark, lines_source, headers_source, products, root, **options)
     return spark.read.parquet(revenue_dir).groupBy("date").agg(
-        F.sum("revenue").cast("double").alias("revenue")
+        micros_to_double(F.sum("revenue")).alias("revenue")
     )

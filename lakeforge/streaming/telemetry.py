@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeforge import schemas
+from lakeforge.functions.numeric import micros_sum, micros_to_double
 from lakeforge.functions.text import normalise_missing
 from lakeforge.functions.times import MICROS_PER_DAY, floor_hour, ntz_micros
 from lakeforge.operators.cleaning import clean_downtime, clean_sensor_readings
 from lakeforge.operators.machines import sessions_from_points
 from lakeforge.streaming.common import file_stream, replace_touched_partitions, run_available
 
-_DEC = "decimal(28,6)"
 
 
 def stream_sensor_ingest(spark: SparkSession, source: str, silver_path: str, checkpoint: str,
@@ -52,9 +52,9 @@ def stream_sensor_dedup(spark: SparkSession, source: str, out_path: str, checkpo
 def _hourly_partials(batch: DataFrame) -> DataFrame:
     keyed = clean_sensor_readings(batch).where(F.col("timestamp").isNotNull() & F.col("machine_id").isNotNull())
     return keyed.groupBy(floor_hour(F.col("timestamp")).alias("hour"), "machine_id").agg(
-        F.sum(F.col("temp_c").cast(_DEC)).alias("temp_sum"),
+        micros_sum("temp_c").alias("temp_sum"),
         F.count("temp_c").alias("temp_n"),
-        F.sum(F.col("vibration_g").cast(_DEC)).alias("vib_sum"),
+        micros_sum("vibration_g").alias("vib_sum"),
         F.count("vibration_g").alias("vib_n"),
         F.sum("units_per_hour").alias("units"),
     ).withColumn("day", F.to_date("hour"))
@@ -72,8 +72,8 @@ def _hourly_combine(parts: DataFrame) -> DataFrame:
         "day",
         "hour",
         "machine_id",
-        (F.col("temp_sum").cast("double") / F.col("temp_n")).alias("avg_temp"),
-        (F.col("vib_sum").cast("double") / F.col("vib_n")).alias("avg_vibration"),
+        (micros_to_double(F.col("temp_sum")) / F.col("temp_n")).alias("avg_temp"),
+        (micros_to_double(F.col("vib_sum")) / F.col("vib_n")).alias("avg_vibration"),
         F.col("units").cast("long").alias("total_units"),
     )
 
