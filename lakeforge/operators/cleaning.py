@@ -104,6 +104,11 @@ def clean_downtime(events: DataFrame) -> DataFrame:
     return normalise_missing(events).where(_keep("downtime_events"))
 
 
+def clean_calendar(calendar: DataFrame) -> DataFrame:
+    """Calendar rows as delivered, with the date as a zone-less timestamp; drops nothing."""
+    return normalise_missing(calendar).withColumn("date", F.col("date").cast("timestamp_ntz"))
+
+
 CLEANERS = {
     "customers": clean_customers,
     "products": clean_products,

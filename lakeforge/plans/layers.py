@@ -16,6 +16,7 @@ from lakeforge import schemas
 from lakeforge.operators import cleaning, quality, rollups, star
 from lakeforge.functions.text import normalise_missing
 from lakeforge.operators.generate import dim_calendar
+from lakeforge.sources.csv import read_csv
 from lakeforge.sources.parquet import read_table, write_table
 from lakeforge.sources.raw import read_raw
 
@@ -43,6 +44,31 @@ def write_silver(spark: SparkSession, raw_dir: str, silver_dir: str) -> list[str
     return written
 
 
+# Bronze CSV table name -> (raw table it delivers, declared schema, silver name).
+CSV_BRONZE = {
+    "customers": ("customers", schemas.CUSTOMERS, "dim_customers"),
+    "products": ("products", schemas.PRODUCTS, "dim_products"),
+    "orders": ("order_headers", schemas.ORDER_HEADERS, "orders_head"),
+    "order_lines": ("order_lines", schemas.ORDER_LINES, "orders_lines"),
+    "inventory_movements": ("inventory_movements", schemas.INVENTORY_MOVEMENTS, "inventory_movements"),
+    "machine_sensor_readings": ("machine_sensor_readings", schemas.SENSOR_READINGS, "machine_sensor_readings"),
+    "downtime_events": ("downtime_events", schemas.DOWNTIME_EVENTS, "downtime_events"),
+    "calendar": (None, schemas.CALENDAR, "dim_calendar"),
+}
+
+
+def write_silver_from_csv(spark: SparkSession, bronze_dir: str, silver_dir: str) -> list[str]:
+    """Clean a bronze folder of headed CSV tables (``<name>.csv``, as written by the bronze
+    generator) into silver, calendar included; returns the silver names written."""
+    written = []
+    for name, (raw_name, schema, silver_name) in CSV_BRONZE.items():
+        df = read_csv(spark, os.path.join(bronze_dir, f"{name}.csv"), schema)
+        cleaned = cleaning.clean_calendar(df) if raw_name is None else cleaning.CLEANERS[raw_name](df)
+        write_table(cleaned, silver_dir, silver_name)
+        written.append(silver_name)
+    return written
+
+
 def silver_refresh(spark: SparkSession, raw_dir: str, silver_dir: str) -> DataFrame:
     """Write the seven silver tables and return (table, rows) for each."""
     return _counts(spark, silver_dir, write_silver(spark, raw_dir, silver_dir))
@@ -52,6 +78,15 @@ def read_silver(spark: SparkSession, silver_dir: str, name: str) -> DataFrame:
     return read_table(spark, silver_dir, name, SILVER_SCHEMAS[name])
 
 
+def _calendar(spark: SparkSession, silver_dir: str) -> DataFrame:
+    """The silver calendar when the silver folder has one (CSV bronze), else the default."""
+    from lakeforge.sources.catalog import list_layer_tables
+
+    if "dim_calendar" in dict(list_layer_tables(spark, silver_dir)):
+        return read_table(spark, silver_dir, "dim_calendar", schemas.CALENDAR)
+    return dim_calendar(spark)
+
+
 def gold_tables(spark: SparkSession, silver_dir: str) -> dict[str, DataFrame]:
     """Lazy plans of the seven gold tables over the silver folder."""
     def s(name: str) -> DataFrame:
@@ -61,7 +96,7 @@ def gold_tables(spark: SparkSession, silver_dir: str) -> dict[str, DataFrame]:
         "fact_orders": star.fact_orders(s("orders_lines"), s("orders_head"), s("dim_products")),
         "dim_customers": s("dim_customers"),
         "dim_products": s("dim_products"),
-        "dim_calendar": dim_calendar(spark),
+        "dim_calendar": _calendar(spark, silver_dir),
         "agg_inventory_movements": rollups.agg_inventory_movements(s("inventory_movements")),
         "kpi_machine_hourly": rollups.kpi_machine_hourly(s("machine_sensor_readings")),
         "agg_downtime_daily": rollups.agg_downtime_daily(s("downtime_events")),
