@@ -100,7 +100,7 @@ def downtime_merged_daily(events: DataFrame) -> DataFrame:
         "day_no",
         F.greatest(F.col("s"), F.col("day_no") * MICROS_PER_DAY).alias("s"),
         F.least(F.col("e"), (F.col("day_no") + 1) * MICROS_PER_DAY).alias("e"),
-    )
+    ).distinct()  # repeated stoppages add nothing to a union; they collapse map-side
     w = Window.partitionBy("machine_id", "day_no").orderBy("s", "e")
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     flagged = pieces.withColumn(
@@ -203,7 +203,9 @@ def sensor_rolling_anomalies(readings: DataFrame, minutes: int = 60, sigmas: flo
     """
     span = minutes * MICROS_PER_MINUTE
     t_us = ntz_micros(F.col("timestamp"))
-    base = _keyed_readings(readings).select(
+    # Copies collapse in the map-side partial aggregation, so even a reading re-sent many
+    # times costs one row in the shuffle.
+    base = _keyed_readings(readings).dropDuplicates(["reading_id"]).select(
         "reading_id", "machine_id", "timestamp", "temp_c", t_us.alias("t"), F.floor(t_us / span).alias("b")
     )
     copies = base.select("*", F.explode(F.array(F.lit(0), F.lit(1))).alias("shift")).select(
@@ -211,14 +213,8 @@ def sensor_rolling_anomalies(readings: DataFrame, minutes: int = 60, sigmas: flo
         (F.col("b") + F.col("shift")).alias("part"),
         (F.col("shift") == 0).alias("is_query"),
     )
-    # Re-sent copies of a reading are identical and sort next to each other inside a part, so
-    # they are dropped there, in the same partitioning the range window uses (one shuffle).
-    order = Window.partitionBy("machine_id", "part").orderBy("t", "reading_id")
-    unique = copies.withColumn("prev_id", F.lag("reading_id").over(order)).where(
-        F.col("prev_id").isNull() | (F.col("prev_id") != F.col("reading_id"))
-    )
     w = Window.partitionBy("machine_id", "part").orderBy("t").rangeBetween(-span, -1)
-    scored = unique.select(
+    scored = copies.select(
         "*",
         F.count("temp_c").over(w).alias("window_n"),
         F.avg("temp_c").over(w).alias("window_mean"),
@@ -232,7 +228,7 @@ def sensor_rolling_anomalies(readings: DataFrame, minutes: int = 60, sigmas: flo
 
 def _gaps(points: DataFrame, min_gap_us: int) -> DataFrame:
     """(machine_id, prev_t, t) for consecutive distinct times of a machine more than
-    ``min_gap_us`` apart; ``points`` holds (machine_id, t, day_no), repeats allowed.
+    ``min_gap_us`` apart; ``points`` holds distinct (machine_id, t, day_no).
 
     Gaps inside a day come from a window per (machine, day); gaps across days from a window
     over the per-(machine, day) first and last times.
@@ -251,27 +247,18 @@ def _gaps(points: DataFrame, min_gap_us: int) -> DataFrame:
 
 
 def _distinct_points(readings: DataFrame) -> DataFrame:
-    """(machine_id, t, n, day_no): distinct reading times with their row counts, hash
-    partitioned by (machine_id, day_no) so the per-day windows need no further shuffle."""
+    """(machine_id, t, n, day_no): distinct reading times with their row counts. Repeats of
+    a time collapse in the map-side partial aggregation before any shuffle."""
     t_us = ntz_micros(F.col("timestamp"))
     keyed = _keyed_readings(readings).select(
         "machine_id", t_us.alias("t"), F.floor(t_us / MICROS_PER_DAY).alias("day_no")
     )
-    return (
-        keyed.repartition("machine_id", "day_no")
-        .groupBy("machine_id", "day_no", "t")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    return keyed.groupBy("machine_id", "day_no", "t").agg(F.count(F.lit(1)).alias("n"))
 
 
 def machine_silence_gaps(readings: DataFrame, minutes: int = 30) -> DataFrame:
     """Periods longer than ``minutes`` in which a machine sent no reading, by timestamp order."""
-    t_us = ntz_micros(F.col("timestamp"))
-    # Repeated times give zero-length steps, which are never gaps, so no de-duplication is needed.
-    points = _keyed_readings(readings).select(
-        "machine_id", t_us.alias("t"), F.floor(t_us / MICROS_PER_DAY).alias("day_no")
-    )
-    gaps = _gaps(points, minutes * MICROS_PER_MINUTE)
+    gaps = _gaps(_distinct_points(readings), minutes * MICROS_PER_MINUTE)
     return gaps.select(
         "machine_id",
         from_micros(F.col("prev_t")).alias("gap_start"),
@@ -337,15 +324,12 @@ def ewma_temperature(readings: DataFrame, alpha: float = 0.1, tolerance_bits: in
         raise ValueError("alpha must be in (0, 1)")
     decay = 1.0 - alpha
     block = max(1, math.ceil(tolerance_bits * math.log(2.0) / -math.log(decay)))
-    keyed = _keyed_readings(readings).select(
+    # Copies collapse in the map-side partial aggregation of the de-duplication.
+    keyed = _keyed_readings(readings).dropDuplicates(["reading_id"]).select(
         "reading_id", "machine_id", "timestamp", "temp_c", F.to_date("timestamp").alias("day")
     )
-    # Copies of a reading are identical, so they share a dense rank and sit side by side in
-    # the per-(machine, day) order: numbering and de-duplication share one shuffle.
     dw = Window.partitionBy("machine_id", "day").orderBy("timestamp", "reading_id")
-    local = keyed.select(
-        "*", (F.dense_rank().over(dw) - 1).alias("p"), F.lag("reading_id").over(dw).alias("prev_id")
-    ).where(F.col("prev_id").isNull() | (F.col("prev_id") != F.col("reading_id")))
+    local = keyed.select("*", (F.row_number().over(dw) - 1).alias("p"))
     per_day = local.groupBy("machine_id", "day").agg(F.count(F.lit(1)).alias("n"))
     offsets = per_day.select(
         "machine_id",
