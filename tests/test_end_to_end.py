@@ -31,3 +31,10 @@ def test_bronze_to_reports_twice(spark, tmp_path):
         ).collect()
         assert len(top) == 10
         assert spark.table("v_customer_lifetime_value").count() <= 50
+
+
+def test_command_line_query(spark, sf_small, capsys):
+    from lakeforge.__main__ import main
+
+    assert main(["query", "daily_revenue_series", sf_small, "--rows", "3"]) == 0
+    assert "revenue" in capsys.readouterr().out
