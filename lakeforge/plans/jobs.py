@@ -315,6 +315,10 @@ def machine_silence_gaps(spark: SparkSession, raw_dir: str) -> DataFrame:
     return machines.machine_silence_gaps(normalise_missing(raw(spark, raw_dir, "machine_sensor_readings")))
 
 
+def machine_sessions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return machines.machine_sessions(normalise_missing(raw(spark, raw_dir, "machine_sensor_readings")), 10)
+
+
 def ewma_temperature(spark: SparkSession, raw_dir: str) -> DataFrame:
     return machines.ewma_temperature(silver(spark, raw_dir, "machine_sensor_readings"), 0.1)
 

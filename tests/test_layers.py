@@ -22,6 +22,11 @@ def test_refresh_twice_and_views_follow(spark, tmp_path):
     )
     catalog.define_report_views(spark)
     assert spark.table("v_daily_revenue").count() == 6
+    from lakeforge.plans import jobs
+
+    sql_reports = catalog.gold_reports(spark)
+    for name, df in sql_reports.items():
+        assert [tuple(r) for r in df.collect()] == [tuple(r) for r in getattr(jobs, name)(spark, raw).collect()], name
     # Rewrite gold from changed input: the same views show the new rows without re-registering.
     raw2 = write_raw(spark, str(tmp_path / "raw2"), {"order_lines": [(1, 1, 1, 2)]})
     counts2, _ = layers.layer_refresh(spark, raw2, root)
