@@ -103,9 +103,18 @@ def gold_tables(spark: SparkSession, silver_dir: str) -> dict[str, DataFrame]:
     }
 
 
+# Columns the gold tables are clustered on inside each file, for range filters in reports.
+GOLD_CLUSTERING = {
+    "fact_orders": ["date"],
+    "agg_inventory_movements": ["date", "product_id"],
+    "kpi_machine_hourly": ["hour"],
+    "agg_downtime_daily": ["date"],
+}
+
+
 def write_gold(spark: SparkSession, silver_dir: str, gold_dir: str) -> list[str]:
     for name, df in gold_tables(spark, silver_dir).items():
-        write_table(df, gold_dir, name)
+        write_table(df, gold_dir, name, GOLD_CLUSTERING.get(name))
     return list(schemas.GOLD_TABLES)
 
 

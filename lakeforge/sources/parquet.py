@@ -11,13 +11,19 @@ def layer_path(folder: str, table: str) -> str:
     return os.path.join(folder, f"{table}.parquet")
 
 
-def write_table(df: DataFrame, folder: str, table: str) -> str:
+def write_table(df: DataFrame, folder: str, table: str, cluster_by: list[str] | None = None) -> str:
     """Write ``df`` as ``<folder>/<table>.parquet``, replacing any earlier version whole.
 
+    ``cluster_by`` sorts rows within each output file, so Parquet row-group statistics let
+    later range filters on those columns (dates, hours) skip most of the file without a
+    global sort or a change of schema.
+
     Spark's file commit protocol stages task output and publishes it at job commit, so a failed
     job leaves no ``_SUCCESS`` marker and a rerun replaces the folder again.
     """
     path = layer_path(folder, table)
+    if cluster_by:
+        df = df.sortWithinPartitions(*cluster_by)
     df.write.mode("overwrite").parquet(path)
     return path
 
