@@ -2,7 +2,8 @@
 
 Intermediate and output tables go under the shared folder the cluster names in
 ``spark.checkpoint.dir``, so every executor sees them and they outlive a lost executor. Only
-when that setting is missing (a local session) is a private temporary folder chosen and set.
+a local session without that setting gets a private temporary folder; on a cluster a missing
+setting is an error, because a machine-local folder is not visible to the other machines.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from pyspark.sql import SparkSession
 def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="lakeforge-")
         spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
