@@ -2,8 +2,9 @@
 
 Telemetry is keyed by machine and one machine may send a large share of all readings, so no
 operator here puts a whole machine's history in one task. Sequence work (gaps, sessions,
-smoothing, look-back windows) is partitioned by machine *and* day or hour, with a small
-per-(machine, day) summary table carrying state across the cuts.
+smoothing, look-back windows) is partitioned by machine *and* hour (interval merging by
+machine and day), with a small per-(machine, slot) summary table carrying state across the
+cuts.
 """
 
 from __future__ import annotations
@@ -22,6 +23,10 @@ from lakeforge.functions.times import (
     ntz_micros,
 )
 
+# Width of the time slots that cut a machine's readings into independent tasks: a task never
+# holds more than one machine-hour, and a small per-(machine, slot) table carries state across.
+SLOT_MICROS = MICROS_PER_HOUR
+
 def _keyed_readings(readings: DataFrame) -> DataFrame:
     return readings.where(F.col("timestamp").isNotNull() & F.col("machine_id").isNotNull())
 
@@ -228,18 +233,18 @@ def sensor_rolling_anomalies(readings: DataFrame, minutes: int = 60, sigmas: flo
 
 def _gaps(points: DataFrame, min_gap_us: int) -> DataFrame:
     """(machine_id, prev_t, t) for consecutive distinct times of a machine more than
-    ``min_gap_us`` apart; ``points`` holds distinct (machine_id, t, day_no).
+    ``min_gap_us`` apart; ``points`` holds distinct (machine_id, t, slot).
 
-    Gaps inside a day come from a window per (machine, day); gaps across days from a window
-    over the per-(machine, day) first and last times.
+    Gaps inside a slot (an hour) come from a window per (machine, slot); gaps across slots
+    from a window over the small per-(machine, slot) table of first and last times.
     """
-    w = Window.partitionBy("machine_id", "day_no").orderBy("t")
+    w = Window.partitionBy("machine_id", "slot").orderBy("t")
     inside = points.select("machine_id", F.lag("t").over(w).alias("prev_t"), "t").where(
         F.col("prev_t").isNotNull()
     )
-    days = points.groupBy("machine_id", "day_no").agg(F.min("t").alias("first_t"), F.max("t").alias("last_t"))
-    dw = Window.partitionBy("machine_id").orderBy("day_no")
-    across = days.select(
+    slots = points.groupBy("machine_id", "slot").agg(F.min("t").alias("first_t"), F.max("t").alias("last_t"))
+    dw = Window.partitionBy("machine_id").orderBy("slot")
+    across = slots.select(
         "machine_id", F.lag("last_t").over(dw).alias("prev_t"), F.col("first_t").alias("t")
     ).where(F.col("prev_t").isNotNull())
     both = inside.unionByName(across)
@@ -247,13 +252,13 @@ def _gaps(points: DataFrame, min_gap_us: int) -> DataFrame:
 
 
 def _distinct_points(readings: DataFrame) -> DataFrame:
-    """(machine_id, t, n, day_no): distinct reading times with their row counts. Repeats of
+    """(machine_id, t, n, slot): distinct reading times with their row counts. Repeats of
     a time collapse in the map-side partial aggregation before any shuffle."""
     t_us = ntz_micros(F.col("timestamp"))
     keyed = _keyed_readings(readings).select(
-        "machine_id", t_us.alias("t"), F.floor(t_us / MICROS_PER_DAY).alias("day_no")
+        "machine_id", t_us.alias("t"), F.floor(t_us / SLOT_MICROS).alias("slot")
     )
-    return keyed.groupBy("machine_id", "day_no", "t").agg(F.count(F.lit(1)).alias("n"))
+    return keyed.groupBy("machine_id", "slot", "t").agg(F.count(F.lit(1)).alias("n"))
 
 
 def machine_silence_gaps(readings: DataFrame, minutes: int = 30) -> DataFrame:
@@ -274,28 +279,28 @@ def machine_sessions(readings: DataFrame, minutes: int = 10) -> DataFrame:
 
 
 def sessions_from_points(points: DataFrame, minutes: int = 10) -> DataFrame:
-    """Sessions from distinct (machine_id, t, n, day_no) points, t in microseconds.
+    """Sessions from distinct (machine_id, t, n, slot) points, t in microseconds.
 
     A session starts at a machine's first time and at every time more than ``minutes`` after
-    the previous one. Each time is assigned the latest start at or before it: within its day by
-    a running max, and from earlier days through the small per-(machine, day) table.
+    the previous one. Each time is assigned the latest start at or before it: within its hour
+    slot by a running max, and from earlier slots through the small per-(machine, slot) table.
     """
     starts = _gaps(points, minutes * MICROS_PER_MINUTE).select("machine_id", "t")
     first = points.groupBy("machine_id").agg(F.min("t").alias("t"))
     all_starts = starts.unionByName(first).distinct().withColumn("is_start", F.lit(True))
     marked = points.join(all_starts, ["machine_id", "t"], "left")
-    w = Window.partitionBy("machine_id", "day_no").orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
+    w = Window.partitionBy("machine_id", "slot").orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
     local = marked.withColumn("local_start", F.max(F.when(F.col("is_start"), F.col("t"))).over(w))
-    last_per_day = marked.where(F.col("is_start")).groupBy("machine_id", "day_no").agg(
-        F.max("t").alias("day_last_start")
+    last_per_slot = marked.where(F.col("is_start")).groupBy("machine_id", "slot").agg(
+        F.max("t").alias("slot_last_start")
     )
-    # Every day of the machine gets the latest start of any earlier day as its carry.
-    dw = Window.partitionBy("machine_id").orderBy("day_no").rowsBetween(Window.unboundedPreceding, -1)
-    day_keys = points.select("machine_id", "day_no").distinct()
-    carry = day_keys.join(last_per_day, ["machine_id", "day_no"], "left").select(
-        "machine_id", "day_no", F.max("day_last_start").over(dw).alias("carry_start")
+    # Every slot of the machine gets the latest start of any earlier slot as its carry.
+    dw = Window.partitionBy("machine_id").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
+    slot_keys = points.select("machine_id", "slot").distinct()
+    carry = slot_keys.join(last_per_slot, ["machine_id", "slot"], "left").select(
+        "machine_id", "slot", F.max("slot_last_start").over(dw).alias("carry_start")
     )
-    assigned = local.join(carry, ["machine_id", "day_no"], "left").select(
+    assigned = local.join(carry, ["machine_id", "slot"], "left").select(
         "machine_id", "t", "n", F.coalesce("local_start", "carry_start").alias("start_t")
     )
     sessions = assigned.groupBy("machine_id", "start_t").agg(
@@ -314,7 +319,7 @@ def ewma_temperature(readings: DataFrame, alpha: float = 0.1, tolerance_bits: in
     the first reading's value is its temperature, then ``alpha * x + (1 - alpha) * previous``.
 
     The recurrence unrolls to weights ``alpha * (1 - alpha)^k`` on the reading k places back.
-    Readings are numbered per machine without a machine-wide sort (per-day counts plus a small
+    Readings are numbered per machine without a machine-wide sort (per-hour counts plus a small
     prefix sum), cut into blocks of B readings, and each block is evaluated together with the
     block before it. B is chosen so that the weight of everything older, ``(1 - alpha)^B``, is
     below 2^-tolerance_bits, i.e. under the rounding error of a double, while the scaled terms
@@ -326,20 +331,21 @@ def ewma_temperature(readings: DataFrame, alpha: float = 0.1, tolerance_bits: in
     block = max(1, math.ceil(tolerance_bits * math.log(2.0) / -math.log(decay)))
     # Copies collapse in the map-side partial aggregation of the de-duplication.
     keyed = _keyed_readings(readings).dropDuplicates(["reading_id"]).select(
-        "reading_id", "machine_id", "timestamp", "temp_c", F.to_date("timestamp").alias("day")
+        "reading_id", "machine_id", "timestamp", "temp_c",
+        F.floor(ntz_micros(F.col("timestamp")) / SLOT_MICROS).alias("slot"),
     )
-    dw = Window.partitionBy("machine_id", "day").orderBy("timestamp", "reading_id")
+    dw = Window.partitionBy("machine_id", "slot").orderBy("timestamp", "reading_id")
     local = keyed.select("*", (F.row_number().over(dw) - 1).alias("p"))
-    per_day = local.groupBy("machine_id", "day").agg(F.count(F.lit(1)).alias("n"))
-    offsets = per_day.select(
+    per_slot = local.groupBy("machine_id", "slot").agg(F.count(F.lit(1)).alias("n"))
+    offsets = per_slot.select(
         "machine_id",
-        "day",
+        "slot",
         F.coalesce(
-            F.sum("n").over(Window.partitionBy("machine_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)),
+            F.sum("n").over(Window.partitionBy("machine_id").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0),
         ).alias("offset"),
     )
-    numbered = local.join(offsets, ["machine_id", "day"]).select(
+    numbered = local.join(offsets, ["machine_id", "slot"]).select(
         "reading_id", "machine_id", "timestamp", "temp_c", (F.col("offset") + F.col("p")).alias("g")
     )
     copies = numbered.select(

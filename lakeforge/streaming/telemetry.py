@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from lakeforge import schemas
 from lakeforge.functions.numeric import micros_sum, micros_to_double
 from lakeforge.functions.text import normalise_missing
-from lakeforge.functions.times import MICROS_PER_DAY, floor_hour, ntz_micros
+from lakeforge.functions.times import floor_hour, ntz_micros
 from lakeforge.operators.cleaning import clean_downtime, clean_sensor_readings
-from lakeforge.operators.machines import sessions_from_points
+from lakeforge.operators.machines import SLOT_MICROS, sessions_from_points
 from lakeforge.streaming.common import file_stream, replace_touched_partitions, run_available
 
 
@@ -140,12 +140,12 @@ def stream_machine_sessions(spark: SparkSession, source: str, root: str,
         rows = normalise_missing(batch).where(F.col("timestamp").isNotNull() & F.col("machine_id").isNotNull())
         t_us = ntz_micros(F.col("timestamp"))
         pts = rows.groupBy("machine_id", t_us.alias("t")).agg(F.count(F.lit(1)).alias("n"))
-        pts.withColumn("day_no", F.floor(F.col("t") / MICROS_PER_DAY)).write.mode("overwrite").parquet(
+        pts.withColumn("slot", F.floor(F.col("t") / SLOT_MICROS)).write.mode("overwrite").parquet(
             os.path.join(points_dir, f"batch_id={int(batch_id)}")
         )
 
     stream = file_stream(spark, source, schemas.SENSOR_READINGS, name_glob, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", os.path.join(root, "_checkpoint"))
     run_available(writer)
-    landed = spark.read.parquet(points_dir).groupBy("machine_id", "t", "day_no").agg(F.sum("n").alias("n"))
+    landed = spark.read.parquet(points_dir).groupBy("machine_id", "t", "slot").agg(F.sum("n").alias("n"))
     return sessions_from_points(landed, minutes)
