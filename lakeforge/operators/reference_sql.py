@@ -25,14 +25,27 @@ def _tokens() -> str:
     return ", ".join("'" + t.replace("'", "''") + "'" for t in NULL_TOKENS)
 
 
+# Queries whose result is, by design, that of another query's SQL: each stream or incremental
+# job ends with exactly the rows of the batch query it keeps current.
+SAME_RESULT_AS = {
+    "stream_sensor_ingest": "clean_sensor_readings",
+    "stream_sensor_hourly_kpis": "kpi_machine_hourly",
+    "stream_downtime_daily": "agg_downtime_daily",
+    "stream_order_lines_enriched": "fact_orders",
+    "stream_daily_revenue": "daily_revenue",
+    "stream_machine_sessions": "machine_sessions",
+}
+
+
 def names() -> list[str]:
-    return sorted(p.stem for p in _DIR.glob("*.sql") if p.stem != _PRELUDE)
+    own = [p.stem for p in _DIR.glob("*.sql") if p.stem != _PRELUDE]
+    return sorted(own + list(SAME_RESULT_AS))
 
 
 def reference_sql(name: str) -> str:
     """The full DuckDB statement for query ``name``."""
     prelude = (_DIR / f"{_PRELUDE}.sql").read_text()
     prelude = "\n".join(line for line in prelude.splitlines() if not line.startswith("--"))
-    body = (_DIR / f"{name}.sql").read_text()
+    body = (_DIR / f"{SAME_RESULT_AS.get(name, name)}.sql").read_text()
     text = "WITH " + prelude.strip() + "\n" + body
     return text.replace("__TOKENS__", _tokens()).replace("__STRIP__", _STRIP)
