@@ -282,26 +282,36 @@ def sessions_from_points(points: DataFrame, minutes: int = 10) -> DataFrame:
     """Sessions from distinct (machine_id, t, n, slot) points, t in microseconds.
 
     A session starts at a machine's first time and at every time more than ``minutes`` after
-    the previous one. Each time is assigned the latest start at or before it: within its hour
-    slot by a running max, and from earlier slots through the small per-(machine, slot) table.
+    the previous one. Starts inside a slot come from one window per (machine, slot); whether a
+    slot's first time starts a session, and the latest start of earlier slots that carries into
+    a slot without one, come from a window over the small per-(machine, slot) table. Each time
+    then belongs to the latest start at or before it.
     """
-    starts = _gaps(points, minutes * MICROS_PER_MINUTE).select("machine_id", "t")
-    first = points.groupBy("machine_id").agg(F.min("t").alias("t"))
-    all_starts = starts.unionByName(first).distinct().withColumn("is_start", F.lit(True))
-    marked = points.join(all_starts, ["machine_id", "t"], "left")
-    w = Window.partitionBy("machine_id", "slot").orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
-    local = marked.withColumn("local_start", F.max(F.when(F.col("is_start"), F.col("t"))).over(w))
-    last_per_slot = marked.where(F.col("is_start")).groupBy("machine_id", "slot").agg(
-        F.max("t").alias("slot_last_start")
+    gap = minutes * MICROS_PER_MINUTE
+    w = Window.partitionBy("machine_id", "slot").orderBy("t")
+    stepped = points.withColumn("prev_t", F.lag("t").over(w)).withColumn(
+        "inner_start", F.when(F.col("t") - F.col("prev_t") > gap, F.col("t"))
+    ).withColumn(
+        "inner_latest", F.max("inner_start").over(w.rowsBetween(Window.unboundedPreceding, 0))
     )
-    # Every slot of the machine gets the latest start of any earlier slot as its carry.
-    dw = Window.partitionBy("machine_id").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
-    slot_keys = points.select("machine_id", "slot").distinct()
-    carry = slot_keys.join(last_per_slot, ["machine_id", "slot"], "left").select(
-        "machine_id", "slot", F.max("slot_last_start").over(dw).alias("carry_start")
+    slots = stepped.groupBy("machine_id", "slot").agg(
+        F.min("t").alias("first_t"), F.max("t").alias("last_t"), F.max("inner_start").alias("inner_last")
     )
-    assigned = local.join(carry, ["machine_id", "slot"], "left").select(
-        "machine_id", "t", "n", F.coalesce("local_start", "carry_start").alias("start_t")
+    by_machine = Window.partitionBy("machine_id").orderBy("slot")
+    prev_last = F.lag("last_t").over(by_machine)
+    slot_state = slots.withColumn(
+        "first_start",
+        F.when(prev_last.isNull() | (F.col("first_t") - prev_last > gap), F.col("first_t")),
+    ).withColumn(
+        "slot_last_start", F.coalesce(F.col("inner_last"), F.col("first_start"))
+    ).withColumn(
+        "carry", F.max("slot_last_start").over(by_machine.rowsBetween(Window.unboundedPreceding, -1))
+    ).select("machine_id", "slot", "first_start", "carry")
+    assigned = stepped.join(slot_state, ["machine_id", "slot"]).select(
+        "machine_id",
+        "t",
+        "n",
+        F.coalesce(F.greatest("inner_latest", "first_start"), F.col("carry")).alias("start_t"),
     )
     sessions = assigned.groupBy("machine_id", "start_t").agg(
         F.max("t").alias("end_t"), F.sum("n").alias("readings")
