@@ -7,7 +7,8 @@ by counting the files it wrote, which Parquet answers from footers without a dat
 from __future__ import annotations
 
 import os
-from functools import reduce
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,9 @@ from lakeforge.sources.csv import read_csv
 from lakeforge.sources.parquet import read_table, write_table
 from lakeforge.sources.raw import read_raw
 
+# Table writes of one layer that run at the same time.
+WRITE_THREADS = 4
+
 SILVER_SCHEMAS = {schemas.SILVER_NAMES[t]: s for t, s in schemas.RAW_TABLES.items()}
 
 
@@ -34,14 +38,25 @@ def _counts(spark: SparkSession, folder: str, tables: list[str], extra: dict[str
     return reduce(DataFrame.unionByName, parts)
 
 
+def _write_all(jobs: dict[str, callable]) -> list[str]:
+    """Run independent table writes as concurrent Spark jobs (the scheduler shares the cluster
+    between them), so small tables do not wait behind large ones; any failure is raised."""
+    with ThreadPoolExecutor(max_workers=WRITE_THREADS) as pool:
+        futures = {name: pool.submit(job) for name, job in jobs.items()}
+        for future in futures.values():
+            future.result()
+    return list(jobs)
+
+
 def write_silver(spark: SparkSession, raw_dir: str, silver_dir: str) -> list[str]:
     """Clean each raw table and write it as its silver table; returns the silver names."""
-    written = []
-    for raw_name, cleaner in cleaning.CLEANERS.items():
-        name = schemas.SILVER_NAMES[raw_name]
-        write_table(cleaner(read_raw(spark, raw_dir, raw_name)), silver_dir, name)
-        written.append(name)
-    return written
+    jobs = {
+        schemas.SILVER_NAMES[raw_name]: partial(
+            write_table, cleaner(read_raw(spark, raw_dir, raw_name)), silver_dir, schemas.SILVER_NAMES[raw_name]
+        )
+        for raw_name, cleaner in cleaning.CLEANERS.items()
+    }
+    return _write_all(jobs)
 
 
 # Bronze CSV table name -> (raw table it delivers, declared schema, silver name).
@@ -113,8 +128,11 @@ GOLD_CLUSTERING = {
 
 
 def write_gold(spark: SparkSession, silver_dir: str, gold_dir: str) -> list[str]:
-    for name, df in gold_tables(spark, silver_dir).items():
-        write_table(df, gold_dir, name, GOLD_CLUSTERING.get(name))
+    jobs = {
+        name: partial(write_table, df, gold_dir, name, GOLD_CLUSTERING.get(name))
+        for name, df in gold_tables(spark, silver_dir).items()
+    }
+    _write_all(jobs)
     return list(schemas.GOLD_TABLES)
 
 
