@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) that states what some queries return, for testing.
+"""SQL (DuckDB dialect) that states what some queries return, used to test them.
 
 Each ``sql/<query>.sql`` file holds the body of one query over the raw tables registered as
 views under their own names; ``silver_and_fact.sql`` holds the shared silver and fact
@@ -37,12 +37,12 @@ SAME_RESULT_AS = {
 }
 
 
-def names() -> list[str]:
+def spec_names() -> list[str]:
     own = [p.stem for p in _DIR.glob("*.sql") if p.stem != _PRELUDE]
     return sorted(own + list(SAME_RESULT_AS))
 
 
-def reference_sql(name: str) -> str:
+def spec_sql(name: str) -> str:
     """The full DuckDB statement for query ``name``."""
     prelude = (_DIR / f"{_PRELUDE}.sql").read_text()
     prelude = "\n".join(line for line in prelude.splitlines() if not line.startswith("--"))

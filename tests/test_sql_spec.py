@@ -1,12 +1,12 @@
-"""Each query with reference SQL gives the same rows as that SQL run by DuckDB over the same
-raw tables, on the scale-0.01 tables and on the small table set with nulls and repeats."""
+"""Each query with SQL stating its result gives the same rows as that SQL run by DuckDB over
+the same raw tables, on the scale-0.01 tables and on the small table set with nulls and repeats."""
 
 import os
 
 import duckdb
 import pytest
 
-from lakeforge.operators.reference_sql import names, reference_sql
+from lakeforge.operators.sql_spec import spec_names, spec_sql
 from lakeforge.plans import jobs
 from tests.compare import assert_same_rows
 
@@ -30,9 +30,9 @@ def _folders(root):
     return out
 
 
-@pytest.mark.parametrize("name", names())
-def test_query_matches_reference_sql(spark, data_root, name):
+@pytest.mark.parametrize("name", spec_names())
+def test_query_matches_its_sql(spark, data_root, name):
     for folder in _folders(data_root):
-        expected = _duckdb(folder, reference_sql(name))
+        expected = _duckdb(folder, spec_sql(name))
         got = [tuple(r) for r in getattr(jobs, name)(spark, folder).collect()]
         assert_same_rows(got, expected, ordered=name in ORDERED)
