@@ -208,11 +208,11 @@ def sensor_rolling_anomalies(readings: DataFrame, minutes: int = 60, sigmas: flo
     """
     span = minutes * MICROS_PER_MINUTE
     t_us = ntz_micros(F.col("timestamp"))
-    # Copies collapse in the map-side partial aggregation, so even a reading re-sent many
-    # times costs one row in the shuffle.
-    base = _keyed_readings(readings).dropDuplicates(["reading_id"]).select(
-        "reading_id", "machine_id", "timestamp", "temp_c", t_us.alias("t"), F.floor(t_us / span).alias("b")
-    )
+    # Copies of a reading are identical rows; a distinct over the used columns collapses them
+    # in the map-side partial aggregation (a hash aggregate with no buffer), so even a reading
+    # re-sent many times costs one row in the shuffle.
+    one = _keyed_readings(readings).select("reading_id", "machine_id", "timestamp", "temp_c").distinct()
+    base = one.select("*", t_us.alias("t"), F.floor(t_us / span).alias("b"))
     copies = base.select("*", F.explode(F.array(F.lit(0), F.lit(1))).alias("shift")).select(
         "reading_id", "machine_id", "timestamp", "temp_c", "t",
         (F.col("b") + F.col("shift")).alias("part"),
@@ -339,11 +339,9 @@ def ewma_temperature(readings: DataFrame, alpha: float = 0.1, tolerance_bits: in
         raise ValueError("alpha must be in (0, 1)")
     decay = 1.0 - alpha
     block = max(1, math.ceil(tolerance_bits * math.log(2.0) / -math.log(decay)))
-    # Copies collapse in the map-side partial aggregation of the de-duplication.
-    keyed = _keyed_readings(readings).dropDuplicates(["reading_id"]).select(
-        "reading_id", "machine_id", "timestamp", "temp_c",
-        F.floor(ntz_micros(F.col("timestamp")) / SLOT_MICROS).alias("slot"),
-    )
+    # Copies of a reading are identical rows and collapse map-side in a plain distinct.
+    one = _keyed_readings(readings).select("reading_id", "machine_id", "timestamp", "temp_c").distinct()
+    keyed = one.withColumn("slot", F.floor(ntz_micros(F.col("timestamp")) / SLOT_MICROS))
     dw = Window.partitionBy("machine_id", "slot").orderBy("timestamp", "reading_id")
     local = keyed.select("*", (F.row_number().over(dw) - 1).alias("p"))
     per_slot = local.groupBy("machine_id", "slot").agg(F.count(F.lit(1)).alias("n"))
