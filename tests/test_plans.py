@@ -41,3 +41,21 @@ def test_no_window_without_partition_keys(spark, sf_small, name):
     windows = [line for line in text.splitlines() if "Window [" in line]
     for line in windows:
         assert "], [], [" not in line, line
+
+
+PAIRING_FREE = QUERIES + [
+    "revenue_by_status", "category_month_rollup", "top_products_per_category", "order_value_histogram",
+    "weekend_revenue_split", "monthly_revenue_by_country", "ordered_vs_outbound_daily", "customer_rfm",
+    "customer_duplicate_emails", "machine_daily_availability", "downtime_reason_pareto",
+    "mtbf_mttr_per_machine", "machine_sessions", "approx_distinct_customers_daily",
+    "approx_order_value_quantiles", "approx_sensor_quantiles_hourly", "approx_heavy_hitter_products",
+    "dq_non_null", "dq_unique", "dq_non_negative", "dq_referential_integrity", "dq_duplicate_rows",
+    "sensor_anomaly_model", "demand_forecast_daily",
+]
+
+
+@pytest.mark.parametrize("name", PAIRING_FREE)
+def test_no_cross_products_or_sort_aggregates(spark, sf_small, name):
+    text = plan(getattr(jobs, name)(spark, sf_small))
+    for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "SortAggregate"):
+        assert node not in text, node
