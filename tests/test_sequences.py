@@ -3,8 +3,6 @@
 import datetime as dt
 import random
 
-from pyspark.sql import functions as F
-
 from lakeforge import schemas
 from lakeforge.operators import customers, machines
 from tests.compare import assert_same_rows
@@ -163,4 +161,3 @@ def test_heavy_hitters_exact(spark):
     got = {r[0]: r[1] for r in approx_heavy_hitter_products(df).collect()}
     assert 1 in got and abs(got[1] - 1 / 3) < 1e-9
     assert all(v >= 0.01 for v in got.values())
-    assert F is not None

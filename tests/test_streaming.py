@@ -5,7 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from lakeforge.operators import cleaning, machines, rollups
+from lakeforge.operators import machines
 from lakeforge.plans.inputs import fact, silver
 from lakeforge.plans import jobs
 from lakeforge.streaming import orders, telemetry
@@ -84,7 +84,6 @@ def test_order_streams_complete_late_headers(spark, sf_small, tmp_path):
     assert_same_rows(rows(got), rows(fact(spark, sf_small)))
     revenue = orders.stream_daily_revenue(spark, lsrc, hsrc, products, root, max_files_per_trigger=1, bucket_width=500)
     assert_same_rows(rows(revenue), rows(jobs.daily_revenue(spark, sf_small)))
-    assert cleaning and rollups
 
 
 def test_incremental_fact(spark, sf_small, tmp_path):
