@@ -33,10 +33,17 @@ def stream_sensor_ingest(spark: SparkSession, source: str, silver_path: str, che
     return spark.read.schema(schemas.SENSOR_READINGS).parquet(silver_path)
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def stream_sensor_dedup(spark: SparkSession, source: str, out_path: str, checkpoint: str,
                         name_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Store each reading id once: seen ids live in the query's state store, which is
-    checkpointed with the offsets, so a restart cannot let a re-sent reading through twice."""
+    checkpointed with the offsets, so a restart cannot let a re-sent reading through twice.
+
+    The set of seen ids grows with the data, so unless the session already names a state store
+    provider the query keeps its state in RocksDB (on local disk, spilling beyond memory).
+    """
     stream = file_stream(spark, source, schemas.SENSOR_READINGS, name_glob, max_files_per_trigger)
     writer = (
         stream.dropDuplicates(["reading_id"])
@@ -45,7 +52,19 @@ def stream_sensor_dedup(spark: SparkSession, source: str, out_path: str, checkpo
         .option("checkpointLocation", checkpoint)
         .option("path", out_path)
     )
-    run_available(writer)
+    key = "spark.sql.streaming.stateStore.providerClass"
+    chosen = spark.conf.get(key, None)
+    if chosen is None or chosen.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(key, ROCKSDB_PROVIDER)
+        try:
+            run_available(writer)
+        finally:
+            if chosen is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, chosen)
+    else:
+        run_available(writer)
     return spark.read.schema(schemas.SENSOR_READINGS).parquet(out_path)
 
 
