@@ -9,14 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    IntegerType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampNTZType,
-)
+from pyspark.sql.types import IntegerType, LongType, StructType, TimestampNTZType
 
 from lakeforge.functions.text import NULL_TOKENS, null_if_token
 
@@ -70,18 +63,21 @@ def read_csv(
 ) -> DataFrame:
     """Read a headed CSV folder or file with a declared schema.
 
-    Every column is first read as text, matched by header name; text equal to a null token
-    becomes null and the rest is cast to the declared type (ANSI casts, so a bad value fails
-    the read). ``multi_line`` allows quoted line breaks but stops files from being split.
+    Every column is first read as text and found by its header name; text equal to a null
+    token becomes null and the rest is cast to the declared type (ANSI casts, so a bad value
+    fails the read). ``multi_line`` allows quoted line breaks but stops files from being split.
     """
-    text_schema = StructType([StructField(f.name, StringType(), True) for f in schema.fields])
+    # No schema is given to the reader: every column comes back as text named by the header
+    # (no inference pass), so declared columns are found by name in any order.
     raw = (
         spark.read.options(**_CSV_OPTIONS)
-        .option("enforceSchema", "false")
+        .option("inferSchema", "false")
         .option("multiLine", "true" if multi_line else "false")
-        .schema(text_schema)
         .csv(path)
     )
+    missing = [f.name for f in schema.fields if f.name not in raw.columns]
+    if missing:
+        raise ValueError(f"CSV at {path} lacks declared columns {missing}")
     cols = []
     for f in schema.fields:
         c = null_if_token(F.col(f.name), tokens)

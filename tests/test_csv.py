@@ -52,3 +52,10 @@ def test_write_read_round_trip_keeps_text(spark, tmp_path):
     write_csv(df, path)  # a second write replaces the first
     back = sorted(tuple(r) for r in read_csv(spark, path, schemas.PRODUCTS).collect())
     assert back == rows
+
+
+def test_columns_found_by_header_name(spark, tmp_path):
+    text = "email,customer_id,created_date,country,customer_name\nx@example.com,7,2023-01-02 00:00:00,UK,Made Up\n"
+    path = _write(str(tmp_path), text)
+    row = read_csv(spark, path, schemas.CUSTOMERS).first()
+    assert (row["customer_id"], row["customer_name"], row["email"], row["country"]) == (7, "Made Up", "x@example.com", "UK")
