@@ -20,6 +20,7 @@ from lakeforge.functions.times import (
     MICROS_PER_HOUR,
     MICROS_PER_MINUTE,
     from_micros,
+    micros_between,
     ntz_micros,
 )
 
@@ -136,7 +137,7 @@ def mtbf_mttr_per_machine(events: DataFrame) -> DataFrame:
         F.min("start_ts").alias("first_start"),
         F.max("start_ts").alias("last_start"),
     )
-    span_hours = F.timestamp_diff("MICROSECOND", F.col("first_start"), F.col("last_start")).cast("double") / MICROS_PER_HOUR
+    span_hours = micros_between(F.col("first_start"), F.col("last_start")).cast("double") / MICROS_PER_HOUR
     return per_machine.select(
         "machine_id",
         "events",
