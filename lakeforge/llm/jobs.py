@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeforge.llm import language_id, toxicity
+from lakeforge.llm import language_id, ngram_join, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -32,3 +32,8 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     model = toxicity.train_toxicity(docs, labels)
     found = toxicity.score_toxicity(docs.select("doc_id", "text"), model, keep=["doc_id"])
     return found.select("doc_id", _held_out(F.col("doc_id")).alias("held_out"), "score", "predicted", "passages")
+
+
+def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-duplicates that every document belongs to."""
+    return ngram_join.near_duplicate_groups(_table(spark, data_dir, "documents"))
