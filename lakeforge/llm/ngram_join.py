@@ -181,11 +181,23 @@ def near_duplicate_groups(
 
     ``sample`` is the number of documents in which frequent shingles are looked for.
     """
-    spark = docs.sparkSession
-    folder = new_run_folder(spark, "ngram-join")
     docs = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
+    frequent = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs, sample))
+    keys = docs.mapInArrow(_keys(frequent, percent), "key long, id long")
+    return groups_by_keys(docs, keys, percent).withColumnRenamed("id", key)
+
+
+def groups_by_keys(docs: DataFrame, keys: DataFrame, percent: int) -> DataFrame:
+    """``(id, n_shingles, component_id)`` for ``docs`` (id, text), with all links between
+    documents that share one of ``keys`` (key, id), and between equal sets."""
+    spark = docs.sparkSession
+    folder = new_run_folder(spark, "near-duplicates")
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(os.path.join(folder, name))
+        return spark.read.parquet(os.path.join(folder, name))
 
-    def prints():
+    def sizes_and_prints():
         def compute(texts):
             found = [shingles(t) for t in texts]
             return [[len(s) for s in found], [_fingerprint(s) for s in found]]
@@ -193,39 +205,32 @@ def near_duplicate_groups(
         return compute
 
     fields = [StructField("n", LongType()), StructField("print", BinaryType())]
-    map_texts(docs, "text", prints, fields, keep=["id"]).write.parquet(os.path.join(folder, "prints"))
-    prints_ = spark.read.parquet(os.path.join(folder, "prints"))
+    prints = stored(map_texts(docs, "text", sizes_and_prints, fields, keep=["id"]), "prints")
 
-    frequent = spark.sparkContext.broadcast(frequent_shingles(docs, sample))
-    keys = docs.mapInArrow(_keys(frequent, percent), "key long, id long").repartition("key")
+    keys = keys.repartition("key")
     bounds = keys.groupBy("key").agg(F.min("id").alias("leader"), F.max("id").alias("last"))
     met = keys.join(bounds.where(F.col("leader") < F.col("last")), "key").select("leader", "id").distinct()
-    met.write.parquet(os.path.join(folder, "met"))
-    met = spark.read.parquet(os.path.join(folder, "met"))
+    met = stored(met, "met")
+    texts = stored(docs.join(met.select("id").distinct(), "id", "left_semi"), "texts")
 
     parts = met.groupBy("leader").agg(F.ceil(F.count(F.lit(1)) / SLICE).cast("int").alias("parts"))
     cut = met.join(parts, "leader").withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
     every = F.when(F.col("id") == F.col("leader"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array("part"))
     groups = cut.select("leader", F.explode(every).alias("part"), F.lit(1).alias("side"), "id")
-    involved = docs.join(met.select("id").distinct(), "id", "left_semi")
-    involved.write.parquet(os.path.join(folder, "texts"))
-    texts = spark.read.parquet(os.path.join(folder, "texts"))
-    _verified(groups, texts, percent).write.parquet(os.path.join(folder, "links"))
+    links = stored(_verified(groups, texts, percent), "links")
 
-    equal = prints_.where(F.col("n") > 0).groupBy("print").agg(F.min("id").alias("a"), F.count(F.lit(1)).alias("copies"))
-    equal = prints_.join(equal.where(F.col("copies") > 1), "print").select("a", F.col("id").alias("b"))
-    links = spark.read.parquet(os.path.join(folder, "links")).unionByName(equal)
-    components = connected_components(links, "a", "b").checkpoint()
+    equal = prints.where(F.col("n") > 0).groupBy("print").agg(F.min("id").alias("a"), F.count(F.lit(1)).alias("copies"))
+    equal = prints.join(equal.where(F.col("copies") > 1), "print").select("a", F.col("id").alias("b"))
+    components = connected_components(links.unionByName(equal), "a", "b").checkpoint()
 
     apart = _apart(cut.where(F.col("parts") > 1), components)
     if not apart.isEmpty():
-        _verified(apart, texts, percent).write.parquet(os.path.join(folder, "more"))
-        links = components.select(F.col("id").alias("a"), F.col("component").alias("b"))
-        links = links.unionByName(spark.read.parquet(os.path.join(folder, "more")))
-        components = connected_components(links, "a", "b")
-    sizes = prints_.groupBy("id").agg(F.max("n").alias("n"))
+        more = stored(_verified(apart, texts, percent), "more")
+        known = components.select(F.col("id").alias("a"), F.col("component").alias("b"))
+        components = connected_components(known.unionByName(more), "a", "b")
+    sizes = prints.groupBy("id").agg(F.max("n").alias("n_shingles"))
     return sizes.join(components, "id", "left").select(
-        F.col("id").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")
+        "id", "n_shingles", F.coalesce("component", "id").alias("component_id")
     )
 
 

@@ -1,7 +1,7 @@
 """Token ids of whole texts from a tokenizer file, with a cache of words already encoded.
 
 For tokenizers that drop white space, the ids of a text are those of its words in order. Most
-words of a corpus come again and again, so each task encodes a word once.
+words of a corpus come again and again, so each Python worker encodes a word once.
 """
 
 from __future__ import annotations
@@ -10,9 +10,11 @@ import os
 
 import numpy as np
 
-# Words that a task remembers before it starts afresh; about 200 bytes each.
-REMEMBERED = 400_000
-BREAKS = str.maketrans("\t\n\r", "   ")
+# Words that a worker remembers before it starts afresh; about 200 bytes each.
+REMEMBERED = 1_000_000
+# Characters at which str.split() cuts though they are no white space to a tokenizer.
+SEPARATORS = "\x1c\x1d\x1e\x1f"
+PUNCTUATION = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
 def tokenizer_file(name: str = "word_bpe_49k.json", folder: str | None = None) -> str:
@@ -20,6 +22,12 @@ def tokenizer_file(name: str = "word_bpe_49k.json", folder: str | None = None) -
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def _words(text: str) -> list[str]:
+    if any(c in text for c in SEPARATORS):
+        return text.replace("\n", " ").split(" ")
+    return text.split()
+
+
 class WordEncoder:
     """Encodes texts as little-endian 32-bit ids, without special tokens."""
 
@@ -28,15 +36,45 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.special = tuple(t.content for t in self.tokenizer.get_added_tokens_decoder().values())
         self.known: dict[str, bytes] = {"": b""}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; null is empty."""
-        words = [(t or "").translate(BREAKS).split(" ") for t in texts]
+        words = [_words(t or "") for t in texts]
+        if len(self.known) > REMEMBERED:
+            self.known = {"": b""}
         known = self.known
-        if len(known) > REMEMBERED:
-            known = self.known = {"": b""}
-        new = list({w for text in words for w in text if w not in known})
+        found = [list(map(known.get, text)) for text in words]
+        open_ = [i for i, ids in enumerate(found) if None in ids]
+        new = {w for i in open_ for w, x in zip(words[i], found[i]) if x is None}
+        self._learn(new)
+        for i in open_:
+            found[i] = [known[w] if x is None else x for w, x in zip(words[i], found[i])]
+        return [b"".join(ids) for ids in found]
+
+    def _learn(self, words: set[str]) -> None:
+        """Encode words; the punctuation behind a word is always a token apart, and so is left off
+        before looking whether the rest is new."""
+        known, split = self.known, []
+        for word in words:
+            stem = word.rstrip(PUNCTUATION)
+            if not stem[-1:].isalnum() or "<" in word and any(s in word for s in self.special):
+                split.append((word, word, ""))
+            else:
+                split.append((word, stem.lower() if stem.isascii() else stem, word[len(stem) :]))
+        new = list({p for _, *pair in split for p in pair if p not in known})
         for word, made in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             known[word] = np.array(made.ids, "<u4").tobytes()
-        return [b"".join([known[w] for w in text]) for text in words]
+        for word, stem, tail in split:
+            known[word] = known[stem] + known[tail]
+
+
+_encoders: dict[str, WordEncoder] = {}
+
+
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of this Python worker for a tokenizer file; tasks that follow share it."""
+    if path not in _encoders:
+        _encoders[path] = WordEncoder(path)
+    return _encoders[path]
