@@ -4,11 +4,12 @@
    first quarter of their shingles in a common order, so only those become keys. Shingles that are frequent
    in a sample of the documents come last in that order, which keeps passages that many
    documents share out of the keys; it affects speed alone.
-2. Documents that share a key meet under the smallest id they share it with. Large groups are cut into
+2. One document of each set stands for all its copies. Documents that share a key meet under the smallest id they share it with. Large groups are cut into
    slices, each with the smallest id.
 3. Within a slice every document is a point: its shingles counted in hash groups. An R-tree of these points
-   bounds how many shingles two documents can share by the sum of the smaller counts; the pairs that could
-   reach the threshold are verified on the sets themselves. Pairs already known to be connected are skipped.
+   bounds how many shingles two documents can share by the sum of the smaller counts. Only documents with a
+   partner in reach are read again, and the pairs in reach are verified on the sets themselves. Pairs
+   already known to be connected are skipped.
 4. After that, documents of a cut group that aren't connected with its smallest id are held
    against all other slices, so that no link is lost.
 
@@ -31,10 +32,11 @@ from pyspark.sql.types import BinaryType, LongType, StructField
 from lakeforge.llm.shingles import shingles
 from lakeforge.llm.texts import hash_share, map_texts
 from lakeforge.operators.components import connected_components
+from lakeforge.operators.joins import broadcast_if_small
 from lakeforge.sources.workspace import new_run_folder
 
-# Hash groups whose counts are the coordinates of a document.
-GROUPS = 64
+# Least and most bits of the hash groups whose counts are the coordinates of a document.
+BITS = 6, 11
 # Documents of one slice of a large group.
 SLICE = 128
 # Points in a leaf, and children of an inner node, of the R-tree.
@@ -77,28 +79,60 @@ def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return 100 * shared >= percent * (len(a) + len(b) - shared)
 
 
-def links_within(ids: np.ndarray, sets: list[np.ndarray], sides: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Enough verified pairs to connect all that are connected by pairs of one slice.
+def count_vector(found: np.ndarray) -> np.ndarray:
+    """Shingles of a set in each hash group, about four to eight a group."""
+    bits = min(BITS[1], max(BITS[0], (len(found) // 8).bit_length()))
+    return np.bincount((found >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits)
 
-    Rows of side 1 are held against all others, rows of side 0 only against those of side 1;
-    ``sides`` is 1 throughout in a slice of its own.
+
+def _stored_counts(found: np.ndarray) -> bytes:
+    """The count vector in as few bytes a number as it needs, after that number of bytes."""
+    counts = count_vector(found)
+    width = next(w for w in (1, 2, 4, 8) if counts.max() < 256**w)
+    return bytes([width]) + counts.astype(f"<u{width}").tobytes()
+
+
+def pairs_in_reach(points: list[np.ndarray], sides: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
+    """Pairs that can reach a similarity of ``percent``, each once, at least one of them of side 1.
+
+    Sets that are similar have vectors of the same length, or one twice as long as the other,
+    whose neighbouring groups are then added up.
     """
-    points = np.stack([np.bincount((s >> np.uint64(58)).astype(np.int64), minlength=GROUPS) for s in sets])
-    tree, root, out = CountTree(points), list(range(len(ids))), []
+    lengths = np.array([len(p) for p in points])
+    for length in np.unique(lengths):
+        own, double = np.flatnonzero(lengths == length), np.flatnonzero(lengths == 2 * length)
+        members = np.concatenate((own, double))
+        if len(members) > 1:
+            tree = CountTree(np.stack([points[i].reshape(length, -1).sum(1) for i in members]))
+            for at, i in enumerate(own):
+                near = tree.candidates(points[i], percent)
+                yield from ((int(i), int(j)) for j in members[near[(near < at) | (near >= len(own))]] if sides[i] or sides[j])
+
+
+def links_within(slice_: tuple, rows: list[tuple], percent: int) -> list[tuple[int, int]]:
+    """Enough verified pairs of (id, side, text) to connect all that links of these rows connect."""
+    sets = [shingles(text) for *_, text in rows]
+    root, out = list(range(len(rows))), []
 
     def find(i: int) -> int:
         while root[i] != i:
             root[i] = i = root[root[i]]
         return i
 
-    for i in np.flatnonzero(sides):
-        for j in tree.candidates(points[i], percent):
-            if (j < i or not sides[j]) and find(i) != find(j) and similar(sets[i], sets[j], percent):
-                out.append((int(ids[i]), int(ids[j])))
-                root[find(i)] = find(j)
+    for i, j in pairs_in_reach([count_vector(s) for s in sets], [side for _, side, _ in rows], percent):
+        if find(i) != find(j) and similar(sets[i], sets[j], percent):
+            out.append((rows[i][0], rows[j][0]))
+            root[find(i)] = find(j)
     return out
 
 
+def partners_within(slice_: tuple, rows: list[tuple], percent: int) -> list[tuple[int, int, int, int]]:
+    """(leader, part, side, id) of the rows (id, side, count vector) with a partner in reach."""
+    points = [np.frombuffer(counts, f"<u{counts[0]}", offset=1).astype(np.int64) for *_, counts in rows]
+    found = {i for pair in pairs_in_reach(points, [side for _, side, _ in rows], percent) for i in pair}
+    return [(*slice_, rows[i][1], rows[i][0]) for i in sorted(found)]
+
+
 def frequent_shingles(docs: DataFrame, documents: int, least: int = 3) -> np.ndarray:
     """Shingles found in ``least`` of about ``documents`` sampled documents, in order."""
     count = docs.count()
@@ -139,37 +173,28 @@ def _keys(frequent, percent: int):
     return run
 
 
-def _slices(percent: int):
-    """Links within each slice of the rows (slice, part, side, id, text), sorted by slice."""
+def _by_slice(groups: DataFrame, solve, percent: int, columns: list[str]) -> DataFrame:
+    """``solve`` applied to the rows (id, side, value) of each slice (leader, part) of ``groups``,
+    one slice in memory at a time."""
 
-    def solved(rows: list) -> pa.RecordBatch:
-        kept = [(i, s, found) for i, s, text in rows if len(found := shingles(text))]
-        pairs = []
-        if len(kept) > 1:
-            ids, sides, sets = zip(*kept)
-            pairs = links_within(np.array(ids), list(sets), np.array(sides), percent)
-        return pa.RecordBatch.from_arrays([pa.array([p[k] for p in pairs], pa.int64()) for k in (0, 1)], names=["a", "b"])
+    def made(slice_: tuple, rows: list[tuple]) -> pa.RecordBatch:
+        found = solve(slice_, rows, percent) if len(rows) > 1 else []
+        return pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], pa.int64()) for k in range(len(columns))], names=columns)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, rows = None, []
         for batch in batches:
             for at in range(0, batch.num_rows, SLICE):
-                *names, sides, ids, texts = (c.to_pylist() for c in batch.slice(at, SLICE).columns)
-                for *name, side, id_, text in zip(*names, sides, ids, texts):
-                    if name != current:
-                        yield solved(rows)
-                        current, rows = name, []
-                    rows.append((id_, side, text))
-        yield solved(rows)
-
-    return run
-
-
-def _verified(groups: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """Links within the slices of ``groups`` (leader, part, side, id)."""
-    rows = groups.join(texts, "id").select("leader", "part", "side", "id", "text")
+                for leader, part, side, id_, value in zip(*(c.to_pylist() for c in batch.slice(at, SLICE).columns)):
+                    if (leader, part) != current:
+                        yield made(current, rows)
+                        current, rows = (leader, part), []
+                    rows.append((id_, side, value))
+        yield made(current, rows)
+
+    rows = groups.select("leader", "part", "side", "id", "value")
     rows = rows.repartition("leader", "part").sortWithinPartitions("leader", "part")
-    return rows.mapInArrow(_slices(percent), "a long, b long")
+    return rows.mapInArrow(run, ", ".join(f"{c} long" for c in columns))
 
 
 def near_duplicate_groups(
@@ -197,35 +222,43 @@ def groups_by_keys(docs: DataFrame, keys: DataFrame, percent: int) -> DataFrame:
         rows.write.parquet(os.path.join(folder, name))
         return spark.read.parquet(os.path.join(folder, name))
 
-    def sizes_and_prints():
+    def summaries():
         def compute(texts):
             found = [shingles(t) for t in texts]
-            return [[len(s) for s in found], [_fingerprint(s) for s in found]]
+            return [[len(s) for s in found], [_fingerprint(s) for s in found], [_stored_counts(s) for s in found]]
 
         return compute
 
-    fields = [StructField("n", LongType()), StructField("print", BinaryType())]
-    prints = stored(map_texts(docs, "text", sizes_and_prints, fields, keep=["id"]), "prints")
+    fields = [StructField("n", LongType()), StructField("print", BinaryType()), StructField("value", BinaryType())]
+    prints = stored(map_texts(docs, "text", summaries, fields, keep=["id"]), "prints")
+
+    sets = prints.where(F.col("n") > 0).groupBy("print").agg(F.min("id").alias("a"), F.count(F.lit(1)).alias("copies"))
+    equal = stored(prints.join(sets.where(F.col("copies") > 1), "print").select("a", F.col("id").alias("b")), "equal")
 
     keys = keys.repartition("key")
     bounds = keys.groupBy("key").agg(F.min("id").alias("leader"), F.max("id").alias("last"))
     met = keys.join(bounds.where(F.col("leader") < F.col("last")), "key").select("leader", "id").distinct()
-    met = stored(met, "met")
-    texts = stored(docs.join(met.select("id").distinct(), "id", "left_semi"), "texts")
+    one = met.join(equal.distinct(), F.col("id") == F.col("b"), "left").select("leader", F.coalesce("a", "id").alias("id"))
+    met = stored(one.distinct(), "met")
 
     parts = met.groupBy("leader").agg(F.ceil(F.count(F.lit(1)) / SLICE).cast("int").alias("parts"))
-    cut = met.join(parts, "leader").withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
+    cut = stored(met.join(parts, "leader").withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int")), "cut")
     every = F.when(F.col("id") == F.col("leader"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array("part"))
     groups = cut.select("leader", F.explode(every).alias("part"), F.lit(1).alias("side"), "id")
-    links = stored(_verified(groups, texts, percent), "links")
 
-    equal = prints.where(F.col("n") > 0).groupBy("print").agg(F.min("id").alias("a"), F.count(F.lit(1)).alias("copies"))
-    equal = prints.join(equal.where(F.col("copies") > 1), "print").select("a", F.col("id").alias("b"))
+    def linked(groups: DataFrame, name: str) -> DataFrame:
+        points = groups.join(prints.select("id", "value"), "id")
+        near = stored(_by_slice(points, partners_within, percent, ["leader", "part", "side", "id"]), name + "-near")
+        texts = docs.withColumnRenamed("text", "value").join(broadcast_if_small(near), "id")
+        return stored(_by_slice(texts, links_within, percent, ["a", "b"]), name)
+
+    links = linked(groups, "links")
+
     components = connected_components(links.unionByName(equal), "a", "b").checkpoint()
 
     apart = _apart(cut.where(F.col("parts") > 1), components)
     if not apart.isEmpty():
-        more = stored(_verified(apart, texts, percent), "more")
+        more = linked(apart, "more")
         known = components.select(F.col("id").alias("a"), F.col("component").alias("b"))
         components = connected_components(known.unionByName(more), "a", "b")
     sizes = prints.groupBy("id").agg(F.max("n").alias("n_shingles"))
@@ -256,4 +289,4 @@ def _apart(cut: DataFrame, components: DataFrame) -> DataFrame:
         "leader", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.col("part").alias("slice"), F.lit(0).alias("side"), "id"
     )
     both = ones.unionByName(others).groupBy("leader", "block", "slice", "id").agg(F.max("side").alias("side"))
-    return both.select("leader", F.struct("block", "slice").alias("part"), "side", "id")
+    return both.select("leader", (F.col("block") * (1 << 31) + F.col("slice")).alias("part"), "side", "id")
