@@ -10,6 +10,7 @@ from lakeforge.llm import (
     language_id,
     ngram_join,
     packing,
+    piece_search,
     token_files,
     top_k,
     toxicity,
@@ -57,6 +58,17 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     return fingerprints.fingerprints_with_edits(_table(spark, data_dir, "documents"))
 
 
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three best segmentations of every document into pieces: how many pieces, a checksum of the
+    ids, the scores, and whether the best one decodes to the text."""
+    docs = _table(spark, data_dir, "documents")
+    found = piece_search.segment_documents(docs.select("doc_id", "text"), keep=["doc_id"])
+    return found.select(
+        "doc_id", (F.length(F.col("segmentations")[0]) / 4).cast("long").alias("n_pieces"),
+        F.transform("segmentations", F.crc32).alias("ids_crc32"), "scores", "restored",
+    )
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest other vectors to every twentieth one."""
     return top_k.top_k(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
