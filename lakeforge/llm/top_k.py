@@ -22,8 +22,10 @@ from pyspark.sql import functions as F
 
 # Candidates in a shard, queries in a block, and candidates scored between two looks at the k-th best.
 SHARD, QUERIES, STEP = 8192, 2048, 2048
-# Products summed in doubles are exact up to here.
-EXACT = 1 << 53
+# Queries of a block that walk through a shard together.
+TOGETHER = 64
+# Terms probed at a time, and the share of competitive candidates below which they are probed singly.
+PROBED, SPARSE = 16, 0.01
 
 
 def quantised(vector: Column, scale: int) -> Column:
@@ -33,47 +35,78 @@ def quantised(vector: Column, scale: int) -> Column:
     return F.when(~bad & (F.size(vector) > 0), F.transform(doubles, lambda x: F.floor(x * scale)))
 
 
+def _exact_type(largest: int) -> type:
+    """The fastest type in which sums of products up to ``largest`` are exact."""
+    return np.float32 if largest < 1 << 24 else np.float64 if largest < 1 << 53 else np.int64
+
+
 def best_of_shard(
     query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int
-) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    """Ids and scores of the ``k`` best candidates of a shard for each query, in order."""
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Query id, candidate id and score of the ``k`` best candidates of a shard for each query."""
     order = np.argsort(ids, kind="stable")
     ids, vectors = ids[order], vectors[order]
     low, high = vectors.min(0), vectors.max(0)
-    largest = int(np.abs(queries).max(initial=0)) * int(np.abs(vectors).max(initial=0)) * 2 * max(1, queries.shape[1])
-    kind = np.float64 if largest < EXACT else np.int64
-    # One column a term, counted from its lowest value, or from its highest for negative weights.
-    rising, falling = ((vectors - low).T.astype(kind), (high - vectors).T.astype(kind))
-    found, scores = [], []
-    for query_id, query in zip(query_ids, queries):
-        weight = np.abs(query)
-        most = weight * (high - low)
-        terms = np.argsort(-most, kind="stable")
-        rest = np.concatenate((np.cumsum(most[terms][::-1])[::-1], [0]))  # what terms from here on can add
-        base = int((np.where(query > 0, low, high) * query).sum())
-        columns = [(rising if query[t] > 0 else falling)[t] for t in terms]
-        top_ids, top, least = np.zeros(0, np.int64), np.zeros(0, kind), -1
-        for at in range(0, len(ids), STEP):
-            own = ids[at : at + STEP]
-            essential = max(1, int((rest > least).sum()))  # without these no candidate reaches the k-th best
-            chosen = np.stack([c[at : at + STEP] for c in columns[:essential]])
-            sums = weight[terms[:essential]].astype(kind) @ chosen
-            open_ = np.flatnonzero((sums + rest[min(essential, len(terms))] > least) & (own != query_id))
-            sums = sums[open_]
-            for t in range(essential, len(terms)):
-                sums = sums + kind(weight[terms[t]]) * columns[t][at + open_]
-                alive = sums + rest[t + 1] > least
-                open_, sums = open_[alive], sums[alive]
-            top_ids, top = np.concatenate((top_ids, own[open_])), np.concatenate((top, sums))
-            if len(top) > k:
-                keep = np.lexsort((top_ids, -top))[:k]
-                top_ids, top = top_ids[keep], top[keep]
-            if len(top) == k:
-                least = top.min()
-        keep = np.lexsort((top_ids, -top))
-        found.append(top_ids[keep])
-        scores.append(top[keep].astype(np.int64) + base)
-    return found, scores
+    largest = int(np.abs(queries).max()) * int(np.abs(vectors).max()) * 2 * queries.shape[1]
+    vectors = vectors.astype(_exact_type(largest))
+    parts = [
+        _walk(query_ids[at : at + TOGETHER], queries[at : at + TOGETHER], ids, vectors, low, high, k)
+        for at in range(0, len(query_ids), TOGETHER)
+    ]
+    return tuple(np.concatenate(column) for column in zip(*parts))
+
+
+def _walk(query_ids, queries, ids, vectors, low, high, k):
+    """MaxScore for a few queries at once over candidates in ascending order of their ids.
+
+    A term adds query * x less the least that this can be, so it adds zero or more.
+    """
+    kind, (n, width) = vectors.dtype.type, queries.shape
+    least_each = np.minimum(queries * low, queries * high)
+    most = np.abs(queries) * (high - low)
+    order = np.argsort(-most, axis=1, kind="stable")
+    rank = np.argsort(order, axis=1, kind="stable")
+    sorted_most = np.take_along_axis(most, order, 1)
+    # What the terms from each rank on can add together; none after the last.
+    rest = np.concatenate((np.cumsum(sorted_most[:, ::-1], 1)[:, ::-1], np.zeros((n, 1), np.int64)), 1)
+    least = np.full(n, -1, np.int64)  # the k-th best score so far
+    best = [np.zeros(0, np.int64)] * 3  # row of the query, candidate, score
+    for at in range(0, len(ids), STEP):
+        own, block = ids[at : at + STEP], vectors[at : at + STEP]
+        essential = (rest[:, :width] > least[:, None]).sum(1)  # without these nothing beats the k-th best
+        sums, done, upto = np.zeros((n, len(own)), kind), np.zeros(n, np.int64), essential
+        alive = own != query_ids[:, None]
+        while True:  # essential terms for all, then the others in turn while many are competitive
+            probed = (rank >= done[:, None]) & (rank < upto[:, None])
+            sums += np.where(probed, queries, 0).astype(kind) @ block.T
+            sums -= np.where(probed, least_each, 0).sum(1).astype(kind)[:, None]
+            done = upto
+            alive &= sums > (least - np.take_along_axis(rest, done[:, None], 1)[:, 0])[:, None]
+            if done.min() == width or alive.mean() < SPARSE:
+                break
+            upto = np.minimum(done + PROBED, width)
+        row, column = np.nonzero(alive)
+        scores = sums[row, column].astype(np.int64)
+        if done.min() < width:  # few are left: probe those alone
+            probed = rank >= done[:, None]
+            scores += np.einsum("ij,ij->i", np.where(probed, queries, 0)[row].astype(kind), block[column]).astype(np.int64)
+            scores -= np.where(probed, least_each, 0).sum(1)[row]
+            alive = scores > least[row]
+            row, column, scores = row[alive], column[alive], scores[alive]
+        if len(row) > 4 * n * k:  # keep what can be among the k best of this step
+            table = np.full((n, len(own)), -1, np.int64)
+            table[row, column] = scores
+            kept = scores >= np.partition(table, -k, 1)[row, -k] if len(own) > k else slice(None)
+            row, column, scores = row[kept], column[kept], scores[kept]
+        row, found, scores = (np.concatenate(pair) for pair in zip(best, (row, own[column], scores)))
+        sort = np.lexsort((found, -scores, row))
+        row, found, scores = row[sort], found[sort], scores[sort]
+        starts = np.searchsorted(row, np.arange(n + 1))
+        kept = np.arange(len(row)) - starts[row] < k
+        full = np.flatnonzero(np.diff(starts) >= k)
+        least[full] = scores[starts[full] + k - 1]
+        best = [row[kept], found[kept], scores[kept]]
+    return query_ids[best[0]], best[1], best[2] + least_each.sum(1)[best[0]]
 
 
 def top_k(
@@ -102,9 +135,8 @@ def top_k(
             asks = same["asks"].to_numpy(bool)
             ids, vectors = same["id"].to_numpy(np.int64), np.stack(same["v"].to_list()).astype(np.int64)
             if asks.any() and not asks.all():
-                found, scores = best_of_shard(ids[asks], vectors[asks], ids[~asks], vectors[~asks], k)
-                names = np.repeat(ids[asks], [len(f) for f in found])
-                out.append(pd.DataFrame({"query_id": names, "id": np.concatenate(found), "score": np.concatenate(scores)}))
+                found = best_of_shard(ids[asks], vectors[asks], ids[~asks], vectors[~asks], k)
+                out.append(pd.DataFrame(dict(zip(("query_id", "id", "score"), found))))
         return pd.concat(out) if out else pd.DataFrame({c: np.zeros(0, np.int64) for c in ("query_id", "id", "score")})
 
     best = candidates.unionByName(queries).groupBy("shard", "block").applyInPandas(search, "query_id long, id long, score long")
