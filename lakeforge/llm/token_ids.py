@@ -11,7 +11,7 @@ import os
 import numpy as np
 
 # Words that a worker remembers before it starts afresh; about 200 bytes each.
-REMEMBERED = 1_000_000
+REMEMBERED = 1_600_000
 # Characters at which str.split() cuts though they are no white space to a tokenizer.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 PUNCTUATION = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
