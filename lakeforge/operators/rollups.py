@@ -9,8 +9,6 @@ from lakeforge.functions.numeric import exact_mean
 from lakeforge.functions.times import floor_hour
 from lakeforge.operators.joins import broadcast_if_small
 
-# Largest date or type axis that is inlined into the dense inventory grid as a constant array.
-GRID_AXIS_LIMIT = 200_000
 # Grid rows generated per task.
 GRID_ROWS_PER_TASK = 2_000_000
 
@@ -27,46 +25,24 @@ def inventory_daily_observed(movements: DataFrame) -> DataFrame:
     ).agg(F.sum("quantity").alias("quantity"))
 
 
-def _axis_array(values: DataFrame, name: str) -> "F.Column":
-    """The distinct values of a one-column frame as a sorted constant array (scalar subquery),
-    failing the job if the axis is larger than GRID_AXIS_LIMIT."""
-    arr = values.agg(F.sort_array(F.collect_set(name)).alias(name)).scalar()
-    return F.when(
-        F.size(arr) <= GRID_AXIS_LIMIT, arr
-    ).otherwise(F.raise_error(F.lit(f"inventory grid axis '{name}' exceeds {GRID_AXIS_LIMIT}")))
-
-
 def agg_inventory_movements(movements: DataFrame) -> DataFrame:
     """Dense inventory rollup: every (date, product, type) of the observed axes, zero-filled.
 
     Each axis is the distinct non-null values of its column, taken before rows with another
-    null key are dropped. The product axis stays distributed over as many tasks as the grid
-    needs; the date axis (bounded by the calendar span) and the type axis are inlined as
-    constant arrays and exploded, so the grid is generated in parallel without a join, then
-    matched to the observed sums (broadcast when small, else a shuffle join).
+    null key are dropped. The result is every combination of the three, so they are cross-joined: the
+    product axis is spread over as many tasks as the grid needs and meets the two others, which
+    are broadcast while they are small.
     """
-    dates = movements.select(F.to_date("movement_date").alias("date")).where(
-        F.col("date").isNotNull()
+    dates, products, types = (
+        movements.select(value.alias(name)).where(F.col(name).isNotNull()).distinct()
+        for value, name in (
+            (F.to_date("movement_date"), "date"), (F.col("product_id"), "product_id"), (F.col("movement_type"), "movement_type"),
+        )
     )
-    types = movements.select("movement_type").where(F.col("movement_type").isNotNull())
-    products = (
-        movements.select("product_id").where(F.col("product_id").isNotNull()).distinct()
-    )
-    # The product axis is small but each product expands to dates × types rows, so it is
-    # spread over enough tasks for the grid it generates (sizes from one small count job).
-    sizes = movements.agg(
-        F.count_distinct("product_id").alias("p"),
-        F.count_distinct(F.to_date("movement_date")).alias("d"),
-        F.count_distinct("movement_type").alias("t"),
-    ).first()
-    grid_rows = int(sizes["p"]) * int(sizes["d"]) * int(sizes["t"])
+    days = dates.crossJoin(types)
+    grid_rows = products.count() * days.count()
     tasks = max(movements.sparkSession.sparkContext.defaultParallelism, -(-grid_rows // GRID_ROWS_PER_TASK))
-    products = products.repartition(tasks, "product_id")
-    grid = products.select(
-        "product_id", F.explode(_axis_array(dates, "date")).alias("date")
-    ).select(
-        "date", "product_id", F.explode(_axis_array(types, "movement_type")).alias("movement_type")
-    )
+    grid = products.repartition(tasks, "product_id").crossJoin(days)
     observed = broadcast_if_small(inventory_daily_observed(movements))
     return grid.join(observed, ["date", "product_id", "movement_type"], "left").select(
         "date",

@@ -15,9 +15,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeforge import schemas
 from lakeforge.operators.cleaning import clean_order_lines, clean_orders, clean_products
 from lakeforge.operators.star import FACT_COLUMNS, fact_orders
+from lakeforge.streaming.common import among
 
 
 def _fs(spark: SparkSession, path: str):
@@ -58,35 +58,33 @@ class IncrementalFact:
         writer = df.withColumn("bucket", self._bucket()).write.mode("overwrite") if bucketed else df.write.mode("overwrite")
         (writer.partitionBy("bucket") if bucketed else writer).parquet(path)
 
-    def _landed(self, name: str, schema) -> DataFrame:
-        path = os.path.join(self.landing, name)
-        if not _exists(self.spark, path):
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(path).drop("batch")
+    def _landed(self, name: str, rows: DataFrame, batch_no: int | None = None) -> DataFrame:
+        """Landed rows of all batches or of one, with the columns of ``rows``; the schema is
+        declared because a batch without rows writes no file."""
+        path = os.path.join(self.landing, name) + (f"/batch={int(batch_no)}" if batch_no is not None else "")
+        schema = rows.schema if name == "products" else rows.withColumn("bucket", self._bucket()).schema
+        return self.spark.read.schema(schema).parquet(path)
 
     def apply(self, batch_no: int, lines: DataFrame, headers: DataFrame, products: DataFrame) -> None:
         """Merge one batch of raw rows; a committed batch is skipped."""
         if self.committed(batch_no):
             return
-        self._land("lines", batch_no, clean_order_lines(lines), True)
-        self._land("headers", batch_no, clean_orders(headers).where(F.col("order_id").isNotNull()), True)
-        self._land("products", batch_no, clean_products(products), False)
-
-        all_lines = self._landed("lines", schemas.ORDER_LINES)
-        all_heads = self._landed("headers", schemas.ORDER_HEADERS)
-        all_products = self._landed("products", schemas.PRODUCTS)
-        batch = f"batch={int(batch_no)}"
-        new_lines = self.spark.read.parquet(os.path.join(self.landing, "lines", batch))
-        new_heads = self.spark.read.parquet(os.path.join(self.landing, "headers", batch))
-        new_products = self.spark.read.parquet(os.path.join(self.landing, "products", batch)).select("product_id")
-        touched = (
-            new_lines.select("bucket")
-            .unionByName(new_heads.select("bucket"))
-            .unionByName(all_lines.join(new_products, "product_id", "left_semi").select("bucket"))
-            .distinct()
+        lines, products = clean_order_lines(lines), clean_products(products)
+        headers = clean_orders(headers).where(F.col("order_id").isNotNull())
+        self._land("lines", batch_no, lines, True)
+        self._land("headers", batch_no, headers, True)
+        self._land("products", batch_no, products, False)
+
+        all_lines, all_heads = self._landed("lines", lines), self._landed("headers", headers)
+        all_products = self._landed("products", products)
+        new_products = self._landed("products", products, batch_no).select("product_id")
+        touched = among(
+            "bucket",
+            self._landed("lines", lines, batch_no).select("bucket")
+            .unionByName(self._landed("headers", headers, batch_no).select("bucket"))
+            .unionByName(all_lines.join(new_products, "product_id", "left_semi").select("bucket")),
         )
-        lines_t = all_lines.join(touched, "bucket", "left_semi").drop("bucket")
-        heads_t = all_heads.join(touched, "bucket", "left_semi").drop("bucket")
+        lines_t, heads_t = all_lines.where(touched).drop("bucket"), all_heads.where(touched).drop("bucket")
         fact = fact_orders(lines_t, heads_t, all_products).withColumn("bucket", self._bucket())
         (fact.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(self.fact_dir))

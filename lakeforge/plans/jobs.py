@@ -10,7 +10,6 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeforge.functions.text import normalise_missing
 from lakeforge.operators import (
     customers,
     generate,
@@ -311,11 +310,11 @@ def sensor_rolling_anomalies(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def machine_silence_gaps(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return machines.machine_silence_gaps(normalise_missing(raw(spark, raw_dir, "machine_sensor_readings")))
+    return machines.machine_silence_gaps(raw(spark, raw_dir, "machine_sensor_readings"))
 
 
 def machine_sessions(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return machines.machine_sessions(normalise_missing(raw(spark, raw_dir, "machine_sensor_readings")), 10)
+    return machines.machine_sessions(raw(spark, raw_dir, "machine_sensor_readings"), 10)
 
 
 def ewma_temperature(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -81,43 +81,3 @@ def define_report_views(spark: SparkSession) -> list[str]:
     spark.sql(DAILY_REVENUE_VIEW_SQL)
     spark.sql(CUSTOMER_LIFETIME_VALUE_VIEW_SQL)
     return ["v_daily_revenue", "v_customer_lifetime_value"]
-
-
-# The three gold reports as Spark SQL over the gold views; ``:start`` is the first day counted
-# by the look-back report (as_of minus the look-back days, at midnight).
-TOP_CUSTOMERS_SQL = """
-WITH recent AS (SELECT * FROM fact_orders WHERE date >= CAST(:start AS TIMESTAMP_NTZ))
-SELECT c.customer_id, c.customer_name,
-       CAST(SUM(CAST(f.extended_amount AS DECIMAL(28,6))) AS DOUBLE) AS revenue
-FROM recent f JOIN dim_customers c ON f.customer_id = c.customer_id
-GROUP BY c.customer_id, c.customer_name
-ORDER BY revenue DESC NULLS LAST, customer_id, customer_name
-LIMIT :k
-"""
-
-CATEGORY_PERFORMANCE_SQL = """
-SELECT p.category, COUNT(DISTINCT f.order_id) AS orders,
-       CAST(SUM(CAST(f.extended_amount AS DECIMAL(28,6))) AS DOUBLE) AS revenue
-FROM fact_orders f JOIN dim_products p ON f.product_id = p.product_id
-GROUP BY p.category
-ORDER BY revenue DESC NULLS LAST, category
-"""
-
-DAILY_REVENUE_SERIES_SQL = """
-SELECT date, CAST(SUM(CAST(extended_amount AS DECIMAL(28,6))) AS DOUBLE) AS revenue
-FROM fact_orders
-GROUP BY date
-ORDER BY date ASC NULLS LAST
-"""
-
-
-def gold_reports(spark: SparkSession, as_of: str = "2025-02-03", days: int = 365, k: int = 10) -> dict[str, DataFrame]:
-    """The three gold reports over the registered gold views, as lazy DataFrames."""
-    import datetime as dt
-
-    start = dt.date.fromisoformat(as_of) - dt.timedelta(days=days)
-    return {
-        "top_customers": spark.sql(TOP_CUSTOMERS_SQL, args={"start": f"{start.isoformat()} 00:00:00", "k": k}),
-        "category_performance": spark.sql(CATEGORY_PERFORMANCE_SQL),
-        "daily_revenue_series": spark.sql(DAILY_REVENUE_SERIES_SQL),
-    }

@@ -59,13 +59,14 @@ def read_csv(
     path: str,
     schema: StructType,
     tokens: tuple[str, ...] = NULL_TOKENS,
-    multi_line: bool = False,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Read a headed CSV folder or file with a declared schema.
 
     Every column is first read as text and found by its header name; text equal to a null
     token becomes null and the rest is cast to the declared type (ANSI casts, so a bad value
-    fails the read). ``multi_line`` allows quoted line breaks but stops files from being split.
+    fails the read). ``multi_line`` allows quoted line breaks; each file is then read by one task, so
+    large tables should come in many files.
     """
     # No schema is given to the reader: every column comes back as text named by the header
     # (no inference pass), so declared columns are found by name in any order.

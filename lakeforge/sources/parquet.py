@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,13 +19,22 @@ def write_table(df: DataFrame, folder: str, table: str, cluster_by: list[str] |
     later range filters on those columns (dates, hours) skip most of the file without a
     global sort or a change of schema.
 
-    Spark's file commit protocol stages task output and publishes it at job commit, so a failed
-    job leaves no ``_SUCCESS`` marker and a rerun replaces the folder again.
+    A table that is there already stays whole until the new version is complete: that is written to a
+    folder beside it first and copied over then.
     """
     path = layer_path(folder, table)
     if cluster_by:
         df = df.sortWithinPartitions(*cluster_by)
-    df.write.mode("overwrite").parquet(path)
+    spark = df.sparkSession
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(place):
+        df.write.parquet(path)
+        return path
+    staged = os.path.join(folder, f"_{table}-{uuid.uuid4().hex[:12]}")
+    df.write.parquet(staged)
+    spark.read.schema(df.schema).parquet(staged).write.mode("overwrite").parquet(path)
+    files.delete(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(staged), True)
     return path
 
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
@@ -40,6 +41,14 @@ def batch_folder(root: str, batch_id: int) -> str:
     return os.path.join(root, f"batch_id={int(batch_id)}")
 
 
+def among(column: str, parts: DataFrame) -> Column:
+    """A filter on the values of partition column ``column`` that occur in ``parts``, as constants, so
+    that only their folders are read. One value per touched folder reaches the caller."""
+    values = [r[0] for r in parts.select(column).distinct().collect()]
+    known = F.col(column).isin([v for v in values if v is not None])
+    return known | F.col(column).isNull() if None in values else known
+
+
 def replace_touched_partitions(
     spark: SparkSession,
     batch_part: DataFrame,
@@ -56,14 +65,12 @@ def replace_touched_partitions(
     same batch). Then every stored partial of the touched partitions is read back, ``combine``
     turns them into final rows, and only those partitions of ``table_dir`` are replaced.
     """
-    # One writer task per partition value keeps one file per touched partition and batch.
-    (batch_part.repartition(partition_col).write.mode("overwrite")
-     .partitionBy(partition_col).parquet(batch_folder(partial_dir, batch_id)))
-    touched = spark.read.parquet(batch_folder(partial_dir, batch_id)).select(partition_col).distinct()
-    stored = spark.read.parquet(partial_dir).join(touched, partition_col, "left_semi")
+    schema = batch_part.schema  # declared, because a batch without usable rows writes no file
+    batch_part.write.mode("overwrite").partitionBy(partition_col).parquet(batch_folder(partial_dir, batch_id))
+    written = spark.read.schema(schema).parquet(batch_folder(partial_dir, batch_id))
+    stored = spark.read.schema(schema).parquet(partial_dir).where(among(partition_col, written))
     (
         combine(stored)
-        .repartition(partition_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)

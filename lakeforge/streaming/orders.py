@@ -18,7 +18,7 @@ from lakeforge import schemas
 from lakeforge.functions.numeric import micros_sum, micros_to_double
 from lakeforge.operators.cleaning import clean_order_lines, clean_orders
 from lakeforge.operators.star import FACT_COLUMNS, fact_orders
-from lakeforge.streaming.common import batch_folder, file_stream, run_available
+from lakeforge.streaming.common import among, batch_folder, file_stream, run_available
 
 _LINE_COLS = ["order_line_id", "order_id", "product_id", "quantity"]
 _HEAD_COLS = ["order_id", "order_date", "customer_id", "status"]
@@ -61,8 +61,8 @@ def stream_fact_orders(
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").partitionBy("bucket").parquet(batch_folder(landing, batch_id))
-        touched = spark.read.parquet(batch_folder(landing, batch_id)).select("bucket").distinct()
-        stored = spark.read.parquet(landing).join(touched, "bucket", "left_semi")
+        touched = among("bucket", spark.read.schema(batch.schema).parquet(batch_folder(landing, batch_id)))
+        stored = spark.read.schema(batch.schema).parquet(landing).where(touched)
         line_rows = stored.where(F.col("kind") == "line").select("bucket", *_LINE_COLS)
         head_rows = stored.where(F.col("kind") == "header").select(*_HEAD_COLS)
         fact = fact_orders(line_rows.drop("bucket"), head_rows, products).withColumn(
@@ -70,7 +70,7 @@ def stream_fact_orders(
         )
         (fact.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(fact_dir))
-        written = spark.read.parquet(fact_dir).join(touched, "bucket", "left_semi")
+        written = spark.read.schema(fact.schema).parquet(fact_dir).where(touched)
         revenue = written.groupBy("bucket", "date").agg(
             micros_sum("extended_amount").alias("revenue")
         )

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from lakeforge import schemas
 from lakeforge.functions.numeric import micros_sum, micros_to_double
-from lakeforge.functions.text import normalise_missing
 from lakeforge.functions.times import floor_hour, ntz_micros
 from lakeforge.operators.cleaning import clean_downtime, clean_sensor_readings
 from lakeforge.operators.machines import SLOT_MICROS, sessions_from_points
@@ -156,7 +155,7 @@ def stream_machine_sessions(spark: SparkSession, source: str, root: str,
     points_dir = os.path.join(root, "points")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = normalise_missing(batch).where(F.col("timestamp").isNotNull() & F.col("machine_id").isNotNull())
+        rows = batch.where(F.col("timestamp").isNotNull() & F.col("machine_id").isNotNull())
         t_us = ntz_micros(F.col("timestamp"))
         pts = rows.groupBy("machine_id", t_us.alias("t")).agg(F.count(F.lit(1)).alias("n"))
         pts.withColumn("slot", F.floor(F.col("t") / SLOT_MICROS)).write.mode("overwrite").parquet(

@@ -2,8 +2,11 @@
 
 import os
 
+import pytest
+
 from lakeforge.plans import layers, roundtrips
 from lakeforge.sources import catalog
+from lakeforge.sources.parquet import read_table, write_table
 from tests.fixture_tables import write_raw
 
 
@@ -22,11 +25,6 @@ def test_refresh_twice_and_views_follow(spark, tmp_path):
     )
     catalog.define_report_views(spark)
     assert spark.table("v_daily_revenue").count() == 6
-    from lakeforge.plans import jobs
-
-    sql_reports = catalog.gold_reports(spark)
-    for name, df in sql_reports.items():
-        assert [tuple(r) for r in df.collect()] == [tuple(r) for r in getattr(jobs, name)(spark, raw).collect()], name
     # Rewrite gold from changed input: the same views show the new rows without re-registering.
     raw2 = write_raw(spark, str(tmp_path / "raw2"), {"order_lines": [(1, 1, 1, 2)]})
     counts2, _ = layers.layer_refresh(spark, raw2, root)
@@ -61,3 +59,13 @@ def test_round_trips(spark, tmp_path, sf_mid):
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, normalise_missing(src).collect()), key=str)
     pq = {r[0]: (r[1], r[2], r[3]) for r in roundtrips.parquet_roundtrip(spark, sf_mid, str(tmp_path / "pq")).collect()}
     assert all(v[0] == v[1] and v[2] for v in pq.values()) and len(pq) == 7
+
+
+def test_a_failed_rewrite_keeps_the_old_table(spark, tmp_path):
+    folder = str(tmp_path)
+    write_table(spark.range(5), folder, "t")
+    with pytest.raises(Exception):
+        write_table(spark.range(3).selectExpr("raise_error('made up for the test') AS id"), folder, "t")
+    assert read_table(spark, folder, "t").count() == 5
+    write_table(spark.range(2), folder, "t")
+    assert read_table(spark, folder, "t").count() == 2
