@@ -9,12 +9,15 @@ cuts.
 
 from __future__ import annotations
 
+import functools
+import itertools
 import math
+import operator
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeforge.functions.numeric import exact_mean
+from lakeforge.functions.numeric import SCALE, exact_mean, micros, micros_to_double
 from lakeforge.functions.times import (
     MICROS_PER_DAY,
     MICROS_PER_HOUR,
@@ -203,33 +206,43 @@ def sensor_rolling_anomalies(readings: DataFrame, minutes: int = 60, sigmas: flo
     """Readings whose temperature is more than ``sigmas`` population standard deviations from
     the mean of the same machine's other readings in the previous ``minutes``.
 
-    The look-back window is computed per (machine, time bucket of the window length): every
-    reading is placed in its own bucket and copied into the next one as context, so a range
-    window over one bucket sees exactly the readings of [t - minutes, t).
+    Each reading adds to its machine's running count, sum and sum of squares at its own time and
+    takes that back ``minutes`` later, so the work grows with the readings, however many share an
+    hour. The running totals start anew in each clock minute; a small table per (machine, minute)
+    carries the totals of the minutes before. Temperatures count in whole millionths, so that the
+    sums are exact and constant readings never look unusual.
     """
     span = minutes * MICROS_PER_MINUTE
-    t_us = ntz_micros(F.col("timestamp"))
     # Copies of a reading are identical rows; a distinct over the used columns collapses them
     # in the map-side partial aggregation (a hash aggregate with no buffer), so even a reading
     # re-sent many times costs one row in the shuffle.
     one = _keyed_readings(readings).select("reading_id", "machine_id", "timestamp", "temp_c").distinct()
-    base = one.select("*", t_us.alias("t"), F.floor(t_us / span).alias("b"))
-    copies = base.select("*", F.explode(F.array(F.lit(0), F.lit(1))).alias("shift")).select(
-        "reading_id", "machine_id", "timestamp", "temp_c", "t",
-        (F.col("b") + F.col("shift")).alias("part"),
-        (F.col("shift") == 0).alias("is_query"),
-    )
-    w = Window.partitionBy("machine_id", "part").orderBy("t").rangeBetween(-span, -1)
-    scored = copies.select(
+    x, sign = micros("temp_c"), F.col("sign")
+    changes = one.select("*", F.explode(F.array(F.lit(1), F.lit(-1))).alias("sign")).select(
         "*",
-        F.count("temp_c").over(w).alias("window_n"),
-        F.avg("temp_c").over(w).alias("window_mean"),
-        F.stddev_pop("temp_c").over(w).alias("window_std"),
-    ).where(F.col("is_query"))
-    return scored.where(
-        (F.col("window_n") >= min_window)
-        & (F.abs(F.col("temp_c") - F.col("window_mean")) > sigmas * F.col("window_std"))
-    ).select("reading_id", "machine_id", "timestamp", "temp_c", "window_n", "window_mean", "window_std")
+        (ntz_micros(F.col("timestamp")) + F.when(sign < 0, span).otherwise(0)).alias("t"),
+        F.when(x.isNotNull(), sign).alias("n"),
+        (sign * x).cast("decimal(38,0)").alias("s"),
+        (sign * x * x).cast("decimal(38,0)").alias("q"),
+    ).withColumn("slot", F.floor(F.col("t") / MICROS_PER_MINUTE))
+    totals = changes.groupBy("machine_id", "slot").agg(*[F.sum(c).alias(c) for c in "nsq"])
+    earlier = Window.partitionBy("machine_id").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
+    carried = totals.select("machine_id", "slot", *[F.sum(c).over(earlier).alias(f"{c}_carried") for c in "nsq"])
+    w = Window.partitionBy("machine_id", "slot").orderBy("t").rangeBetween(Window.unboundedPreceding, -1)
+    running = changes.select("*", *[F.sum(c).over(w).alias(f"{c}_here") for c in "nsq"]).where(sign > 0)
+    zero = F.lit(0)
+    scored = running.join(carried, ["machine_id", "slot"]).select(
+        "reading_id", "machine_id", "timestamp", "temp_c", x.alias("x"),
+        *[(F.coalesce(f"{c}_here", zero) + F.coalesce(f"{c}_carried", zero)).cast(kind).alias(c)
+          for c, kind in (("n", "long"), ("s", "decimal(38,0)"), ("q", "decimal(38,0)"))],
+    ).where(F.col("n") >= min_window)
+    n, s, q = F.col("n"), F.col("s"), F.col("q")
+    # Both sides of the comparison times n, from exact whole numbers.
+    off, spread = F.abs(n * F.col("x") - s).cast("double"), F.sqrt((n * q - s * s).cast("double"))
+    return scored.where(off > sigmas * spread).select(
+        "reading_id", "machine_id", "timestamp", "temp_c", n.alias("window_n"),
+        (micros_to_double("s") / n).alias("window_mean"), (spread / n / SCALE).alias("window_std"),
+    )
 
 
 def _gaps(points: DataFrame, min_gap_us: int) -> DataFrame:
@@ -325,50 +338,47 @@ def sessions_from_points(points: DataFrame, minutes: int = 10) -> DataFrame:
     )
 
 
-def ewma_temperature(readings: DataFrame, alpha: float = 0.1, tolerance_bits: int = 60) -> DataFrame:
+def ewma_temperature(readings: DataFrame, alpha: float = 0.1, block_bits: int = 500) -> DataFrame:
     """Exponentially smoothed temperature per machine in (timestamp, reading_id) order:
     the first reading's value is its temperature, then ``alpha * x + (1 - alpha) * previous``.
 
     The recurrence unrolls to weights ``alpha * (1 - alpha)^k`` on the reading k places back.
     Readings are numbered per machine without a machine-wide sort (per-hour counts plus a small
-    prefix sum), cut into blocks of B readings, and each block is evaluated together with the
-    block before it. B is chosen so that the weight of everything older, ``(1 - alpha)^B``, is
-    below 2^-tolerance_bits, i.e. under the rounding error of a double, while the scaled terms
-    stay below 2^(2 * tolerance_bits).
+    prefix sum) and cut into blocks, over which the weight falls by 2^-block_bits. Each block is
+    summed by itself; what all earlier blocks add comes from their last values, one row a block.
+    A block whose weight is zero as a double adds nothing, so a few blocks back are all of them.
     """
     if not 0.0 < alpha < 1.0:
         raise ValueError("alpha must be in (0, 1)")
     decay = 1.0 - alpha
-    block = max(1, math.ceil(tolerance_bits * math.log(2.0) / -math.log(decay)))
+    block = max(1, math.ceil(block_bits * math.log(2.0) / -math.log(decay)))
     # Copies of a reading are identical rows and collapse map-side in a plain distinct.
     one = _keyed_readings(readings).select("reading_id", "machine_id", "timestamp", "temp_c").distinct()
     keyed = one.withColumn("slot", F.floor(ntz_micros(F.col("timestamp")) / SLOT_MICROS))
     dw = Window.partitionBy("machine_id", "slot").orderBy("timestamp", "reading_id")
     local = keyed.select("*", (F.row_number().over(dw) - 1).alias("p"))
-    per_slot = local.groupBy("machine_id", "slot").agg(F.count(F.lit(1)).alias("n"))
-    offsets = per_slot.select(
-        "machine_id",
-        "slot",
-        F.coalesce(
-            F.sum("n").over(Window.partitionBy("machine_id").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("offset"),
-    )
+    per_slot = keyed.groupBy("machine_id", "slot").agg(F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("machine_id").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_slot.select("machine_id", "slot", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"))
+    g = F.col("offset") + F.col("p")
     numbered = local.join(offsets, ["machine_id", "slot"]).select(
-        "reading_id", "machine_id", "timestamp", "temp_c", (F.col("offset") + F.col("p")).alias("g")
+        "reading_id", "machine_id", "timestamp", "temp_c",
+        F.floor(g / block).alias("blk"), (g % block).cast("double").alias("place"),
     )
-    copies = numbered.select(
-        "*", F.explode(F.array(F.lit(0), F.lit(1))).alias("shift")
-    ).select(
-        "reading_id", "machine_id", "timestamp", "temp_c", "g",
-        (F.floor(F.col("g") / block) + F.col("shift")).alias("blk"),
-        (F.col("shift") == 0).alias("is_own"),
+    place = F.col("place")
+    weight = F.when((F.col("blk") == 0) & (place == 0), 1.0).otherwise(alpha)
+    term = weight * F.pow(F.lit(decay), -place) * F.col("temp_c")
+    bw = Window.partitionBy("machine_id", "blk").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    own = numbered.select("*", (F.pow(F.lit(decay), place) * F.sum(term).over(bw)).alias("own"))
+
+    by_block = Window.partitionBy("machine_id").orderBy("blk")
+    fading = itertools.takewhile(lambda w: w > 0, (decay ** (block * k) for k in itertools.count()))
+    before = [F.coalesce(F.lag("own", k).over(by_block), F.lit(0.0)) * w for k, w in enumerate(fading)]
+    carried = own.where(place == block - 1).select(
+        "machine_id", (F.col("blk") + 1).alias("blk"), functools.reduce(operator.add, before).alias("before")
+    )
+    older = F.pow(F.lit(decay), place + 1) * F.col("before")
+    return own.join(carried, ["machine_id", "blk"], "left").select(
+        "reading_id", "machine_id", "timestamp", "temp_c",
+        F.coalesce(F.col("own") + older, "own", older).alias("ewma"),
     )
-    q = F.col("g") - (F.col("blk") - 1) * block
-    weight = F.when(F.col("g") == 0, F.lit(1.0)).otherwise(F.lit(alpha))
-    term = weight * F.pow(F.lit(decay), -q.cast("double")) * F.col("temp_c")
-    bw = Window.partitionBy("machine_id", "blk").orderBy("g").rowsBetween(Window.unboundedPreceding, 0)
-    smoothed = copies.select(
-        "*", (F.pow(F.lit(decay), q.cast("double")) * F.sum(term).over(bw)).alias("ewma")
-    ).where(F.col("is_own"))
-    return smoothed.select("reading_id", "machine_id", "timestamp", "temp_c", "ewma")

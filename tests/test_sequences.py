@@ -96,6 +96,22 @@ def test_rolling_anomalies_brute_force(spark):
     assert_same_rows(got, expected)
 
 
+def test_constant_readings_are_no_anomaly(spark):
+    rows = [(i, T0 + dt.timedelta(minutes=i), "M1", 20.1, 0.5, 40) for i in range(200)]
+    rows.append((200, T0 + dt.timedelta(minutes=200), "M1", 20.2, 0.5, 40))
+    found = machines.sensor_rolling_anomalies(spark.createDataFrame(rows, schemas.SENSOR_READINGS)).collect()
+    assert [(r["reading_id"], r["window_n"], r["window_std"]) for r in found] == [(200, 60, 0.0)]
+
+
+def test_ewma_carries_over_many_blocks(spark):
+    df, rows = _readings(spark, n=900, seed=9)
+    got = {r["reading_id"]: r["ewma"] for r in machines.ewma_temperature(df, alpha=0.1, block_bits=20).collect()}
+    e = None
+    for r in sorted({r[0]: r for r in rows if r[2] == "M1"}.values(), key=lambda r: (r[1], r[0])):
+        e = r[3] if e is None else 0.1 * r[3] + 0.9 * e
+        assert abs(got[r[0]] - e) < 1e-9 * max(1.0, abs(e))
+
+
 def test_downtime_merged_daily(spark):
     rows = [
         (1, "M1", dt.datetime(2024, 1, 1, 22), dt.datetime(2024, 1, 2, 1), 180, "Jam"),
