@@ -27,6 +27,7 @@ PLACES = 128
 BAND = 4
 # Shingles hashed at a time, so that the table of hashes stays in the processor's cache.
 BLOCK = 512
+EMPTY = np.uint16(0xFFFF)
 
 _random = np.random.default_rng(11)
 _FACTORS = _random.integers(0, 1 << 63, (PLACES, 1), np.uint64) * np.uint64(2) + np.uint64(1)
@@ -34,11 +35,16 @@ _TERMS = _random.integers(0, 1 << 63, (PLACES, 1), np.uint64)
 
 
 def min_hashes(found: np.ndarray) -> np.ndarray:
-    """16 bits a place; all ones for the empty set."""
+    """16 bits a place; all ones for the empty set alone.
+
+    The smallest of many values starts with zeros, so its bits are mixed before they are cut.
+    """
+    if not len(found):
+        return np.full(PLACES, EMPTY)
     out = np.full(PLACES, np.iinfo(np.uint64).max)
     for at in range(0, len(found), BLOCK):
         np.minimum(out, (found[at : at + BLOCK] * _FACTORS + _TERMS).min(1), out=out)
-    return (out >> np.uint64(48)).astype(np.uint16)
+    return np.minimum((mixed(out) >> np.uint64(48)).astype(np.uint16), EMPTY - np.uint16(1))
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:

@@ -80,6 +80,13 @@ def test_fingerprints_and_edits(spark):
         assert (found[i].near_next == 1) == (found[i].fingerprint == found[after].fingerprint)
 
 
+def test_fingerprints_of_long_texts_follow_their_similarity():
+    texts = [" ".join(f"{letter}{k}" for k in range(300_000)) for letter in "ab"]
+    one, other, both, none = (fingerprints.min_hashes(fingerprints.shingles(t)) for t in (*texts, " ".join(texts), ""))
+    assert fingerprints.likeness(one, other) < 0.05 and abs(fingerprints.likeness(one, both) - 0.5) < 0.2
+    assert (none == 0xFFFF).all() and fingerprints.likeness(one, none) == 0
+
+
 @pytest.mark.parametrize("bits", [False, True])
 def test_planes_round_trip(bits):
     for size in (0, 1, 7, token_files.BLOCK + 13):
