@@ -170,3 +170,20 @@ def test_licences_are_inherited_from_the_nearest_directory(spark):
         "LICENSE": ("MIT", None), "a/b/COPYING": ("CC-BY-4.0", None), "a/x.txt": ("MIT", ""), "a/b/c/y.txt": ("CC-BY-4.0", "a/b/"),
         "a/b/z.txt": ("LicenseRef-Proprietary", None), None: (None, None),
     }
+
+
+def test_licences_by_text_header_notice_and_tag(spark):
+    templates = licenses.license_templates()
+    prose = " ".join(f"word{k}" for k in range(300))
+    files = [(f"{k}/{name}", f"Copyright 2020 A. Person\n\n{text}\n{prose[:200]}") for k, (name, text) in enumerate(templates)]
+    header = dict(licenses.NOTICES)["GPL-3.0-or-later"].split()
+    lines = "\n".join(" * " + " ".join(header[k : k + 9]) for k in range(0, len(header), 9))
+    files += [
+        ("x/GPL-3.0-or-later", f"/*\n{lines}\n */\nint main() {{}}\n{prose}"),
+        ("y/MIT", f"{prose} This file is released under the MIT License, see the file LICENSE in the top folder {prose}"),
+        ("z/GPL-1.0-or-later", "under the terms of the GNU General Public License as published by"),
+        ("t/MIT OR Apache-2.0", "# SPDX-License-Identifier: MIT OR Apache-2.0\nAll rights reserved"), ("n/None", prose), ("e/None", None),
+    ]
+    found = licenses.find_notices(spark.createDataFrame(files + [(f"p{k}/None", f"{prose} the of {k}") for k in range(200)], "path string, text string"))
+    wrong = [(r.path, r.license, r.similarity) for r in found.collect() if r.path.split("/", 1)[1] != str(r.license)]
+    assert not wrong
