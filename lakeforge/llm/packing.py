@@ -12,7 +12,6 @@ Repeated ids are packed as separate documents. An empty table gives no pieces.
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,8 +26,6 @@ from lakeforge.llm.token_ids import word_encoder
 TOGETHER = 256
 # Tokens at which the linear part of the cost (feed-forward layers) equals the quadratic part.
 LINEAR = 8192
-# Sequences of lowest cost that are looked at for a place before a piece is cut.
-LOOKED_AT = 64
 
 PIECES = "start long, ids binary, doc_tokens long, sequence_id long, offset long"
 
@@ -38,28 +35,22 @@ def balanced(sizes: np.ndarray, sequences: int, capacity: int) -> list[tuple[int
 
     Returns (piece, first token, tokens, sequence, offset); what finds no room has sequence -1.
     """
-    room, out = [capacity] * sequences, []
-    queue = [(0, i) for i in range(sequences)]  # lowest cost first
+    room, cost, out = np.full(sequences, capacity), np.zeros(sequences, np.int64), []
     for piece in np.argsort(-sizes, kind="stable").tolist():
         at, left = 0, int(sizes[piece])
-        while left and queue:
-            aside = []
-            while queue and room[queue[0][1]] < left and len(aside) < LOOKED_AT:
-                aside.append(heapq.heappop(queue))
-            if not queue or room[queue[0][1]] < left:  # no room for all of it: cut
-                cost, to = aside.pop(0)
-            else:
-                cost, to = heapq.heappop(queue)
-            for entry in aside:
-                heapq.heappush(queue, entry)
-            size = min(left, room[to])
-            out.append((piece, at, size, to, capacity - room[to]))
+        while left:
+            fits = np.flatnonzero(room >= left)
+            if not len(fits):  # no room for all of it: cut
+                fits = np.flatnonzero(room)
+            if not len(fits):
+                out.append((piece, at, left, -1, 0))
+                break
+            to = int(fits[cost[fits].argmin()])
+            size = min(left, int(room[to]))
+            out.append((piece, at, size, to, capacity - int(room[to])))
             room[to] -= size
+            cost[to] += LINEAR * size + size * size
             at, left = at + size, left - size
-            if room[to]:
-                heapq.heappush(queue, (cost + LINEAR * size + size * size, to))
-        if left:
-            out.append((piece, at, left, -1, 0))
     return out
 
 

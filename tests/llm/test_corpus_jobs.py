@@ -118,6 +118,12 @@ def test_token_files_and_packing(spark, scratch):
         assert [o for o, _ in sorted(parts)] == np.cumsum([0, *(n for _, n in sorted(parts))])[:-1].tolist()
 
 
+def test_pieces_are_cut_only_where_no_sequence_has_room():
+    sizes = np.array([3050] * 100 + [1700] * 200 + [1000])
+    laid = packing.balanced(sizes, 200, 4096)
+    assert [(at, n) for piece, at, n, _, _ in laid if piece == 300] == [(0, 1000)]
+
+
 def test_segmentations_are_the_best_of_all():
     search = piece_search.PieceSearch(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), best=4)
 
