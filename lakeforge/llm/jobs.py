@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeforge.llm import (
+    decontamination,
     fingerprints,
     language_id,
     ngram_join,
@@ -101,3 +102,13 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     model = toxicity.train_toxicity(docs, labels)
     found = toxicity.score_toxicity(docs.select("doc_id", "text"), model, keep=["doc_id"])
     return found.select("doc_id", _held_out(F.col("doc_id")).alias("held_out"), "score", "predicted", "passages")
+
+
+def document_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document lie in benchmark passages, and of which items."""
+    leaks = decontamination.find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    n_hit = decontamination.span_words(F.col("spans"))
+    return leaks.select(
+        "doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"), "spans",
+    )
