@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeforge.functions.numeric import exact_mean
 from lakeforge.functions.times import floor_hour
 from lakeforge.operators.joins import broadcast_if_small
+from lakeforge.sources.workspace import shared_root
 
 # Grid rows generated per task.
 GRID_ROWS_PER_TASK = 2_000_000
@@ -29,27 +32,20 @@ def agg_inventory_movements(movements: DataFrame) -> DataFrame:
     """Dense inventory rollup: every (date, product, type) of the observed axes, zero-filled.
 
     Each axis is the distinct non-null values of its column, taken before rows with another
-    null key are dropped. The result is every combination of the three, so they are cross-joined: the
+    null key are dropped. The movements are read once, into sums per day, product and type with null keys kept; the axes
+    and the quantities come from those. The result is every combination of the three axes, so they are cross-joined: the
     product axis is spread over as many tasks as the grid needs and meets the two others, which
     are broadcast while they are small.
     """
-    dates, products, types = (
-        movements.select(value.alias(name)).where(F.col(name).isNotNull()).distinct()
-        for value, name in (
-            (F.to_date("movement_date"), "date"), (F.col("product_id"), "product_id"), (F.col("movement_type"), "movement_type"),
-        )
-    )
+    shared_root(movements.sparkSession)
+    keys = ["date", "product_id", "movement_type"]
+    sums = movements.groupBy(F.to_date("movement_date").alias("date"), *keys[1:]).agg(F.sum("quantity").alias("quantity")).checkpoint()
+    dates, products, types = (sums.select(key).where(F.col(key).isNotNull()).distinct() for key in keys)
     days = dates.crossJoin(types)
-    grid_rows = products.count() * days.count()
-    tasks = max(movements.sparkSession.sparkContext.defaultParallelism, -(-grid_rows // GRID_ROWS_PER_TASK))
+    sizes = sums.agg(*(F.count_distinct(key) for key in keys)).first()
+    tasks = max(movements.sparkSession.sparkContext.defaultParallelism, -(-math.prod(sizes) // GRID_ROWS_PER_TASK))
     grid = products.repartition(tasks, "product_id").crossJoin(days)
-    observed = broadcast_if_small(inventory_daily_observed(movements))
-    return grid.join(observed, ["date", "product_id", "movement_type"], "left").select(
-        "date",
-        "product_id",
-        "movement_type",
-        F.coalesce(F.col("quantity"), F.lit(0).cast("long")).alias("quantity"),
-    )
+    return grid.join(broadcast_if_small(sums), keys, "left").select(*keys, F.coalesce(F.col("quantity"), F.lit(0).cast("long")).alias("quantity"))
 
 
 def kpi_machine_hourly(readings: DataFrame) -> DataFrame:

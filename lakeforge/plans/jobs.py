@@ -22,7 +22,8 @@ from lakeforge.operators import (
     sketches,
     star,
 )
-from lakeforge.plans import bronze, layers, roundtrips
+from lakeforge import schemas
+from lakeforge.plans import bronze, certified, gold_reports, layers, roundtrips
 from lakeforge.sources import catalog
 from lakeforge.streaming import orders, telemetry
 from lakeforge.sources.workspace import new_run_folder
@@ -246,6 +247,31 @@ def report_views(spark: SparkSession, raw_dir: str) -> DataFrame:
     return catalog.view_row_counts(spark, catalog.define_report_views(spark))
 
 
+def gold_insights(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Build and store gold once, then answer the three business reports from it."""
+    root = new_run_folder(spark, "insights")
+    layers.write_silver(spark, raw_dir, os.path.join(root, "silver"))
+    layers.write_gold(spark, os.path.join(root, "silver"), os.path.join(root, "gold"))
+    return gold_reports.gold_reports(spark, os.path.join(root, "gold"), DEFAULT_AS_OF)
+
+
+def lasting_gold_views(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Store gold and its views, open them by name in another session, and count their rows there."""
+    root = new_run_folder(spark, "lasting-views")
+    layers.write_silver(spark, raw_dir, os.path.join(root, "silver"))
+    layers.write_gold(spark, os.path.join(root, "silver"), os.path.join(root, "gold"))
+    gold_reports.define_gold_views(spark, root)
+    later = spark.newSession()
+    return catalog.view_row_counts(later, gold_reports.open_gold_views(later, root))
+
+
+def certified_gold(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Sales tables that pass all ten checks, and how many rows were held back."""
+    root = new_run_folder(spark, "certified")
+    tables = {schemas.SILVER_NAMES[t]: silver(spark, raw_dir, t) for t in ("customers", "products", "order_headers", "order_lines")}
+    return certified.certified_gold(spark, tables, os.path.join(root, "gold"), os.path.join(root, "withheld"))
+
+
 def csv_roundtrip(spark: SparkSession, raw_dir: str) -> DataFrame:
     return roundtrips.csv_roundtrip(spark, raw_dir, new_run_folder(spark, "csv"))
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ from lakeforge.operators.generate import dim_calendar
 from lakeforge.sources.csv import read_csv
 from lakeforge.sources.parquet import read_table, write_table
 from lakeforge.sources.raw import read_raw
+from lakeforge.sources.versions import commit_tables, stage_table
 
 # Table writes of one layer that run at the same time.
 WRITE_THREADS = 4
@@ -38,25 +39,23 @@ def _counts(spark: SparkSession, folder: str, tables: list[str], extra: dict[str
     return reduce(DataFrame.unionByName, parts)
 
 
-def _write_all(jobs: dict[str, callable]) -> list[str]:
-    """Run independent table writes as concurrent Spark jobs (the scheduler shares the cluster
-    between them), so small tables do not wait behind large ones; any failure is raised."""
+def store_tables(spark: SparkSession, tables: dict[str, DataFrame], folder: str, clustering: dict[str, list[str]] | None = None) -> str:
+    """Write tables as the new version of a layer; they become current together, after the last one is complete.
+
+    The writes run as concurrent Spark jobs (the scheduler shares the cluster between them), so small tables do not
+    wait behind large ones. Any failure is raised, and leaves the layer as it was. Returns the name of the commit.
+    """
     with ThreadPoolExecutor(max_workers=WRITE_THREADS) as pool:
-        futures = {name: pool.submit(job) for name, job in jobs.items()}
-        for future in futures.values():
-            future.result()
-    return list(jobs)
+        stage = {name: pool.submit(stage_table, df, folder, name, (clustering or {}).get(name)) for name, df in tables.items()}
+        return commit_tables(spark, folder, {name: done.result() for name, done in stage.items()})
 
 
-def write_silver(spark: SparkSession, raw_dir: str, silver_dir: str) -> list[str]:
-    """Clean each raw table and write it as its silver table; returns the silver names."""
-    jobs = {
-        schemas.SILVER_NAMES[raw_name]: partial(
-            write_table, cleaner(read_raw(spark, raw_dir, raw_name)), silver_dir, schemas.SILVER_NAMES[raw_name]
-        )
-        for raw_name, cleaner in cleaning.CLEANERS.items()
-    }
-    return _write_all(jobs)
+def write_silver(spark: SparkSession, raw_dir: str, silver_dir: str, given: dict[str, DataFrame] | None = None) -> list[str]:
+    """Clean each raw table and write it as its silver table; returns the silver names. Raw tables in ``given`` aren't read."""
+    raw = {name: (given or {}).get(name) or read_raw(spark, raw_dir, name) for name in cleaning.CLEANERS}
+    tables = {schemas.SILVER_NAMES[name]: cleaning.CLEANERS[name](table) for name, table in raw.items()}
+    store_tables(spark, tables, silver_dir)
+    return list(tables)
 
 
 # Bronze CSV table name -> (raw table it delivers, declared schema, silver name).
@@ -75,13 +74,12 @@ CSV_BRONZE = {
 def write_silver_from_csv(spark: SparkSession, bronze_dir: str, silver_dir: str) -> list[str]:
     """Clean a bronze folder of headed CSV tables (``<name>.csv``, as written by the bronze
     generator) into silver, calendar included; returns the silver names written."""
-    written = []
+    tables = {}
     for name, (raw_name, schema, silver_name) in CSV_BRONZE.items():
         df = read_csv(spark, os.path.join(bronze_dir, f"{name}.csv"), schema)
-        cleaned = cleaning.clean_calendar(df) if raw_name is None else cleaning.CLEANERS[raw_name](df)
-        write_table(cleaned, silver_dir, silver_name)
-        written.append(silver_name)
-    return written
+        tables[silver_name] = cleaning.clean_calendar(df) if raw_name is None else cleaning.CLEANERS[raw_name](df)
+    store_tables(spark, tables, silver_dir)
+    return list(tables)
 
 
 def silver_refresh(spark: SparkSession, raw_dir: str, silver_dir: str) -> DataFrame:
@@ -128,11 +126,8 @@ GOLD_CLUSTERING = {
 
 
 def write_gold(spark: SparkSession, silver_dir: str, gold_dir: str) -> list[str]:
-    jobs = {
-        name: partial(write_table, df, gold_dir, name, GOLD_CLUSTERING.get(name))
-        for name, df in gold_tables(spark, silver_dir).items()
-    }
-    _write_all(jobs)
+    """Build the seven gold tables from silver and make them current together; returns their names."""
+    store_tables(spark, gold_tables(spark, silver_dir), gold_dir, GOLD_CLUSTERING)
     return list(schemas.GOLD_TABLES)
 
 

@@ -12,6 +12,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeforge.sources.versions import current_version_sql, version_path
+
 
 def quote_ident(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
@@ -34,16 +36,20 @@ def list_layer_tables(spark: SparkSession, folder: str) -> list[tuple[str, str]]
     return sorted(found)
 
 
+def table_queries(spark: SparkSession, folder: str) -> dict[str, str]:
+    """For each table directly in ``folder``, SQL that reads it as it is when the query runs."""
+    return {
+        table: current_version_sql(folder, table) if version_path(spark, folder, table) else f"SELECT * FROM parquet.{quote_ident(path)}"
+        for table, path in list_layer_tables(spark, folder)
+    }
+
+
 def register_parquet_views(spark: SparkSession, folder: str) -> list[str]:
     """Create or replace one temporary view per Parquet table directly in ``folder``."""
-    names = []
-    for table, path in list_layer_tables(spark, folder):
-        spark.sql(
-            f"CREATE OR REPLACE TEMP VIEW {quote_ident(table)} AS "
-            f"SELECT * FROM parquet.{quote_ident(path)}"
-        )
-        names.append(table)
-    return names
+    queries = table_queries(spark, folder)
+    for table, query in queries.items():
+        spark.sql(f"CREATE OR REPLACE TEMP VIEW {quote_ident(table)} AS {query}")
+    return list(queries)
 
 
 def view_row_counts(spark: SparkSession, views: list[str]) -> DataFrame:
@@ -59,25 +65,24 @@ def view_row_counts(spark: SparkSession, views: list[str]) -> DataFrame:
 
 
 # The two named report views over the gold views fact_orders and dim_customers.
-DAILY_REVENUE_VIEW_SQL = """
-CREATE OR REPLACE TEMP VIEW v_daily_revenue AS
+REPORT_VIEWS = {
+    "v_daily_revenue": """
 SELECT date, CAST(SUM(CAST(extended_amount AS DECIMAL(28,6))) AS DOUBLE) AS revenue
 FROM fact_orders
 GROUP BY date
-"""
-
-CUSTOMER_LIFETIME_VALUE_VIEW_SQL = """
-CREATE OR REPLACE TEMP VIEW v_customer_lifetime_value AS
+""",
+    "v_customer_lifetime_value": """
 SELECT c.customer_id, c.customer_name,
        CAST(SUM(CAST(f.extended_amount AS DECIMAL(28,6))) AS DOUBLE) AS lifetime_value
 FROM fact_orders f
 JOIN dim_customers c ON f.customer_id = c.customer_id
 GROUP BY c.customer_id, c.customer_name
-"""
+""",
+}
 
 
 def define_report_views(spark: SparkSession) -> list[str]:
     """Create or replace v_daily_revenue and v_customer_lifetime_value over the gold views."""
-    spark.sql(DAILY_REVENUE_VIEW_SQL)
-    spark.sql(CUSTOMER_LIFETIME_VALUE_VIEW_SQL)
-    return ["v_daily_revenue", "v_customer_lifetime_value"]
+    for name, query in REPORT_VIEWS.items():
+        spark.sql(f"CREATE OR REPLACE TEMP VIEW {name} AS {query}")
+    return list(REPORT_VIEWS)

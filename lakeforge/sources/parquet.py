@@ -1,43 +1,22 @@
-"""Parquet layer tables: each table is a folder named ``<table>.parquet``."""
+"""Parquet layer tables, each replaced whole: see ``versions``."""
 
 from __future__ import annotations
 
-import os
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
-
-def layer_path(folder: str, table: str) -> str:
-    return os.path.join(folder, f"{table}.parquet")
+from lakeforge.sources.versions import commit_tables, layer_path, stage_table, version_path
 
 
 def write_table(df: DataFrame, folder: str, table: str, cluster_by: list[str] | None = None) -> str:
-    """Write ``df`` as ``<folder>/<table>.parquet``, replacing any earlier version whole.
-
-    ``cluster_by`` sorts rows within each output file, so Parquet row-group statistics let
-    later range filters on those columns (dates, hours) skip most of the file without a
-    global sort or a change of schema.
+    """Write ``df`` as table ``table`` of a layer, replacing any earlier version whole; returns the path of the new one.
 
-    A table that is there already stays whole until the new version is complete: that is written to a
-    folder beside it first and copied over then.
+    The table that is there already stays current, and readable, until the new version is complete.
     """
-    path = layer_path(folder, table)
-    if cluster_by:
-        df = df.sortWithinPartitions(*cluster_by)
-    spark = df.sparkSession
-    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not files.exists(place):
-        df.write.parquet(path)
-        return path
-    staged = os.path.join(folder, f"_{table}-{uuid.uuid4().hex[:12]}")
-    df.write.parquet(staged)
-    spark.read.schema(df.schema).parquet(staged).write.mode("overwrite").parquet(path)
-    files.delete(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(staged), True)
-    return path
-
-
-def read_table(spark: SparkSession, folder: str, table: str, schema=None) -> DataFrame:
+    commit = commit_tables(df.sparkSession, folder, {table: stage_table(df, folder, table, cluster_by)})
+    return version_path(df.sparkSession, folder, table, commit)
+
+
+def read_table(spark: SparkSession, folder: str, table: str, schema=None, commit: str | None = None) -> DataFrame:
+    """A table of a layer as of a commit, by default the last one. Tables that other programs put there are read as they are."""
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(layer_path(folder, table))
+    return reader.parquet(version_path(spark, folder, table, commit) or layer_path(folder, table))
