@@ -7,11 +7,12 @@ words of a corpus come again and again, so each Python worker encodes a word onc
 from __future__ import annotations
 
 import os
+from array import array
 
-import numpy as np
-
-# Words that a worker remembers before it starts afresh; about 200 bytes each.
-REMEMBERED = 1_600_000
+# Bytes of words that a worker has met lately, and as many again of those it met before.
+REMEMBERED = 90_000_000
+# What a word takes besides its characters and ids.
+ENTRY = 190
 # Characters at which str.split() cuts though they are no white space to a tokenizer.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 PUNCTUATION = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
@@ -38,12 +39,18 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.special = tuple(t.content for t in self.tokenizer.get_added_tokens_decoder().values())
         self.known: dict[str, bytes] = {"": b""}
+        self.older: dict[str, bytes] = {}
+        self.size = 0
+        # Words of small Latin letters can go to the model straight away, spelt as it knows them, if nothing before it cuts them.
+        letters = "".join(c for c in map(chr, range(256)) if c.isalpha() and c.islower())
+        self.spelt = {ord(c): self.tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in letters}
+        self.direct = self.tokenizer.encode(letters, add_special_tokens=False).ids == self._model_ids(letters)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; null is empty."""
         words = [_words(t or "") for t in texts]
-        if len(self.known) > REMEMBERED:
-            self.known = {"": b""}
+        if self.size > REMEMBERED:  # words that come again move on from the older ones, the others are dropped
+            self.older, self.known, self.size = self.known, {"": b""}, 0
         known = self.known
         found = [list(map(known.get, text)) for text in words]
         open_ = [i for i, ids in enumerate(found) if None in ids]
@@ -53,21 +60,41 @@ class WordEncoder:
             found[i] = [known[w] if x is None else x for w, x in zip(words[i], found[i])]
         return [b"".join(ids) for ids in found]
 
+    def _model_ids(self, word: str) -> list[int]:
+        return [t.id for t in self.tokenizer.model.tokenize(word if word.isascii() else word.translate(self.spelt))]
+
+    def _keep(self, word: str, ids: bytes) -> None:
+        self.known[word] = ids
+        self.size += len(word) + len(ids) + ENTRY
+
     def _learn(self, words: set[str]) -> None:
         """Encode words; the punctuation behind a word is always a token apart, and so is left off
         before looking whether the rest is new."""
-        known, split = self.known, []
+        known, older, split = self.known, self.older, []
         for word in words:
+            if (ids := older.get(word)) is not None:
+                self._keep(word, ids)
+                continue
             stem = word.rstrip(PUNCTUATION)
             if not stem[-1:].isalnum() or "<" in word and any(s in word for s in self.special):
                 split.append((word, word, ""))
             else:
                 split.append((word, stem.lower() if stem.isascii() else stem, word[len(stem) :]))
-        new = list({p for _, *pair in split for p in pair if p not in known})
-        for word, made in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[word] = np.array(made.ids, "<u4").tobytes()
+        whole = []
+        for part in {p for _, *pair in split for p in pair if p not in known}:
+            if (ids := older.get(part)) is not None:
+                self._keep(part, ids)
+            elif self.direct and part.isalpha() and part.islower() and max(part) <= "ÿ":
+                self._keep(part, array("I", self._model_ids(part)).tobytes())
+            else:
+                whole.append(part)
+        for part, made in zip(whole, self.tokenizer.encode_batch_fast(whole, add_special_tokens=False)):
+            self._keep(part, array("I", made.ids).tobytes())
         for word, stem, tail in split:
-            known[word] = known[stem] + known[tail]
+            if tail:
+                self._keep(word, known[stem] + known[tail])
+            elif word != stem:
+                self._keep(word, known[stem])
 
 
 _encoders: dict[str, WordEncoder] = {}
