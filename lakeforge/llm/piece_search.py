@@ -14,17 +14,21 @@ from __future__ import annotations
 import heapq
 import math
 import os
-import re
+from array import array
+from bisect import insort
 
 import numpy as np
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, BinaryType, BooleanType, DoubleType, StructField
 
 from lakeforge.llm.texts import map_texts
 
-UNIT = re.compile("\n|▁?[^▁\n]+|▁")
-# Words that a worker remembers before it starts afresh; about 400 bytes each.
-REMEMBERED = 400_000
+# What is searched as one: a word, or if no piece joins letters with other characters, the letters and the rest of a word each.
+WORD, PART = regex.compile("\n|▁?[^▁\n]+|▁"), regex.compile(r"\n|▁?\p{L}+|▁?[^\p{L}▁\n]+|▁")
+MIXED = regex.compile(r"\p{L}[^\p{L}]|[^\p{L}▁]\p{L}")
+# Bytes of words that a worker has met lately, and as many again of those it met before; and what a word takes besides its characters and ids.
+REMEMBERED, ENTRY = 150_000_000, 330
 
 
 class PieceSearch:
@@ -45,59 +49,94 @@ class PieceSearch:
             scores = {i: -math.log(2.7 - s) - math.log(math.log(1.78 * size)) for i, s in scores.items()}
         rare = min(scores.values(), default=0.0)
         single = {i: rare for i in plain if i not in scores and len(model.id_to_piece(i)) == 1}
-        self.pieces = {model.id_to_piece(i): (i, s) for i, s in (scores | single).items()}
-        self.longest = max(map(len, self.pieces), default=1)
+        self.pieces = {model.id_to_piece(i): (s, (i,)) for i, s in (scores | single).items()}
+        self.unit = WORD if any(map(MIXED.search, self.pieces)) else PART
+        for piece in list(self.pieces):  # beginnings of pieces that are none themselves
+            for end in range(1, len(piece)):
+                self.pieces.setdefault(piece[:end], ())
         self.fallback = rare - math.log(256)
-        self.known: dict[str, list[tuple[float, bytes]]] = {}
-
-    def arcs(self, word: str, end: int) -> list[tuple[int, float, tuple[int, ...]]]:
-        """(start, score, ids) of all pieces that end at a place."""
-        found = []
-        for start in range(max(0, end - self.longest), end):
-            if piece := self.pieces.get(word[start:end]):
-                found.append((start, piece[1], piece[:1]))
-        if not found or found[-1][0] != end - 1:
-            ids = tuple(self.bytes.get(b, self.model.unk_id()) for b in word[end - 1].encode("utf-8", "surrogatepass"))
-            found.append((end - 1, self.fallback * len(ids), ids))
-        return found
+        self.known: dict[str, tuple] = {}
+        self.older: dict[str, tuple] = {}
+        self.size = 0
+
+    def lattice(self, word: str) -> tuple[list[list[tuple]], list[float]]:
+        """For each place in a word the arcs (start, score, ids) of all pieces that end there, and the best score up to it."""
+        size, look = len(word), self.pieces.get
+        arcs, best = [[] for _ in range(size + 1)], [0.0] + [-math.inf] * size
+        for start in range(size):
+            here, end = best[start], start + 1
+            piece = look(word[start])
+            if not piece:
+                ids = tuple(self.bytes.get(b, self.model.unk_id()) for b in word[start].encode("utf-8", "surrogatepass"))
+                arcs[end].append((start, self.fallback * len(ids), ids))
+                if here + self.fallback * len(ids) > best[end]:
+                    best[end] = here + self.fallback * len(ids)
+            while piece is not None:  # some piece begins like this
+                if piece:
+                    score, ids = piece
+                    arcs[end].append((start, score, ids))
+                    if here + score > best[end]:
+                        best[end] = here + score
+                end += 1
+                if end > size:
+                    break
+                piece = look(word[start:end])
+        return arcs, best
 
     def search(self, word: str) -> list[tuple[float, bytes]]:
-        """The best segmentations of a word, in order, as (score, little-endian 32-bit ids)."""
-        arcs, forward = [[]], [0.0]
-        for end in range(1, len(word) + 1):
-            arcs.append(self.arcs(word, end))
-            forward.append(max(forward[start] + score for start, score, _ in arcs[end]))
-        found, queue = [], [(-forward[-1], 0, len(word), 0.0, None)]
+        """The best segmentations of a word, in order, as (score, little-endian 32-bit ids).
+
+        Each entry of the queue stands for its best completion, whose score is exact, so entries beyond the number still
+        wanted can't be among the best.
+        """
+        arcs, forward = self.lattice(word)
+        found, queue, wanted = [], [(-forward[-1], 0, len(word), 0.0, None)], self.best
         made = 0
-        while queue and len(found) < self.best:
-            total, _, at, behind, chain = heapq.heappop(queue)
+        while queue and wanted:
+            total, _, at, behind, chain = queue.pop(0)
             if not at:
-                ids = []
+                ids = array("I")
                 while chain:
                     ids.extend(chain[0])
                     chain = chain[1]
-                found.append((-total, np.array(ids, "<u4").tobytes()))
+                found.append((-total, ids.tobytes()))
+                wanted -= 1
                 continue
             for start, score, ids in arcs[at]:
-                made += 1
-                heapq.heappush(queue, (-(forward[start] + score + behind), made, start, score + behind, (ids, chain)))
+                score += behind
+                total = -(forward[start] + score)
+                if len(queue) < wanted or total < queue[-1][0]:
+                    made += 1
+                    insort(queue, (total, made, start, score, (ids, chain)))
+                    del queue[wanted:]
+        return found
+
+    def choices(self, words: list[str]) -> list[tuple[bytes, float, float]]:
+        """For each word the ids and score of its best segmentation, and what the second one loses."""
+        if self.size > REMEMBERED:  # words that come again move on from the older ones, the others are dropped
+            self.older, self.known, self.size = self.known, {}, 0
+        known = self.known
+        found = list(map(known.get, words))
+        for place, (word, choice) in enumerate(zip(words, found)):
+            if choice is None:
+                if (choice := known.get(word)) is None:
+                    if (choice := self.older.get(word)) is None:
+                        all_ = self.search(word)
+                        choice = (all_[0][1], all_[0][0], all_[0][0] - all_[1][0] if len(all_) > 1 else math.inf)
+                    known[word] = choice
+                    self.size += ENTRY + len(word) + len(choice[0])
+                found[place] = choice
         return found
 
     def segment(self, text: str | None) -> list[tuple[float, bytes]]:
         """The best segmentations of a whole text, in order."""
-        known = self.known
-        if len(known) > REMEMBERED:
-            known.clear()
-        words = UNIT.findall(self.model.normalize(text or ""))
-        for word in words:
-            if word not in known:
-                known[word] = self.search(word)
-        choices = [known[w] for w in words]
-        first, score = [c[0][1] for c in choices], math.fsum(c[0][0] for c in choices)
-        # In the n best, only the n - 1 cheapest changes of a word can occur.
-        changes = heapq.nsmallest(
-            self.best - 1, ((c[0][0] - c[k][0], i, k) for i, c in enumerate(choices) for k in range(1, len(c)))
-        )
+        words = self.unit.findall(self.model.normalize(text or ""))
+        choices = self.choices(words)
+        first, score = [c[0] for c in choices], math.fsum(c[1] for c in choices)
+        # In the n best, only the n - 1 cheapest changes of a word can occur; they are in the words whose second choice loses least.
+        nearest = heapq.nsmallest(self.best - 1, zip((c[2] for c in choices), range(len(choices))))
+        others = {i: self.search(words[i]) for _, i in nearest}
+        changes = heapq.nsmallest(self.best - 1, ((all_[0][0] - all_[k][0], i, k) for i, all_ in others.items() for k in range(1, len(all_))))
         combined = [(0.0, ())]
         for loss, i, k in changes:
             more = [(total + loss, (*made, (i, k))) for total, made in combined if all(i != j for j, _ in made)]
@@ -106,7 +145,7 @@ class PieceSearch:
         for loss, made in combined:
             ids = first.copy()
             for i, k in made:
-                ids[i] = choices[i][k][1]
+                ids[i] = others[i][k][1]
             out.append((score - loss, b"".join(ids)))
         return out
 
