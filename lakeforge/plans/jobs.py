@@ -21,6 +21,7 @@ from lakeforge.operators import (
     rollups,
     sketches,
     star,
+    timeline,
 )
 from lakeforge import schemas
 from lakeforge.plans import bronze, certified, gold_reports, layers, roundtrips
@@ -290,6 +291,16 @@ def ordered_vs_outbound_daily(spark: SparkSession, raw_dir: str) -> DataFrame:
     return inventory.ordered_vs_outbound_daily(fact(spark, raw_dir), silver(spark, raw_dir, "inventory_movements"))
 
 
+def stock_age_lots(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return inventory.stock_age_lots(silver(spark, raw_dir, "inventory_movements"))
+
+
+def order_fill_dates(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return inventory.order_fill_dates(
+        silver(spark, raw_dir, "order_lines"), silver(spark, raw_dir, "order_headers"), silver(spark, raw_dir, "inventory_movements")
+    )
+
+
 def customer_rfm(spark: SparkSession, raw_dir: str) -> DataFrame:
     return customers.customer_rfm(fact(spark, raw_dir), "2025-01-01")
 
@@ -339,6 +350,19 @@ def machine_silence_gaps(spark: SparkSession, raw_dir: str) -> DataFrame:
     return machines.machine_silence_gaps(raw(spark, raw_dir, "machine_sensor_readings"))
 
 
+def sensor_delay_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return timeline.sensor_delay_profile(raw(spark, raw_dir, "machine_sensor_readings"))
+
+
+def machine_state_timeline(spark: SparkSession, raw_dir: str) -> DataFrame:
+    readings = raw(spark, raw_dir, "machine_sensor_readings")
+    return timeline.machine_state_timeline(readings, silver(spark, raw_dir, "downtime_events"), machines.machine_silence_gaps(readings))
+
+
+def machine_hourly_series(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return timeline.machine_hourly_series(kpi_machine_hourly(spark, raw_dir))
+
+
 def machine_sessions(spark: SparkSession, raw_dir: str) -> DataFrame:
     return machines.machine_sessions(raw(spark, raw_dir, "machine_sensor_readings"), 10)
 
