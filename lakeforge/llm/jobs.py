@@ -86,9 +86,9 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return packed(_table(spark, data_dir, "documents"))
 
 
-def packed(docs: DataFrame) -> DataFrame:
+def packed(docs: DataFrame, **options) -> DataFrame:
     """The pieces of ``docs`` in sequences of 4096 tokens, with a checksum of their ids."""
-    pieces = packing.pack_documents(docs, tokenizer_file(), end_id=2)
+    pieces = packing.pack_documents(docs, tokenizer_file(), end_id=2, **options)
     return pieces.select(
         "doc_id", "start", (F.length("ids") / 4).cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"),
         "doc_tokens", "sequence_id", "offset",

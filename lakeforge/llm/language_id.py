@@ -240,7 +240,7 @@ def train_languages(
     tolerance: float = 4.0,
 ) -> LanguageModels:
     """Models of every non-null value of ``lang``, fitted on a sample of about ``characters``
-    characters a language; nine tenths of it are counted, the rest calibrates the rejection.
+    characters a language; nine tenths of it, and one text at least, are counted; the rest calibrates the rejection.
 
     A text is rejected when even in the language that fits it best it is nearer to letters in
     random order than to the usual text, by ``tolerance`` standard errors for its length. The sample bounds the
@@ -249,7 +249,10 @@ def train_languages(
     rows = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
     rows = rows.select(F.col(key).alias("key"), F.col(lang).alias("lang"), F.col(text).alias("text"))
     sample = bounded_sample(rows, "lang", "key", F.length("text"), characters)
-    counted = hash_share(F.col("key"), 1) < 0.9
+    part = hash_share(F.col("key"), 1)
+    first = sample.groupBy("lang").agg(F.min(part).alias("first")).collect()  # one row a language
+    limits = [F.lit(x) for r in first for x in (r["lang"], max(0.9, r["first"]))]
+    counted = part <= F.create_map(*limits)[F.col("lang")] if limits else F.lit(True)
     grams = sample.where(counted).select("lang", "text").mapInArrow(_count_grams, "lang string, gram string, n long")
     table = grams.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow().sort_by([("lang", "ascending"), ("gram", "ascending")])
     counts = {}

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeforge.llm.texts import SLICE_ROWS
-from lakeforge.llm.token_ids import word_encoder
+from lakeforge.llm.token_ids import REMEMBERED, word_encoder
 
 # Sequences that are filled together.
 TOGETHER = 256
@@ -60,18 +60,18 @@ def powers_of_two(total: int) -> list[int]:
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer: str, end_id: int, key: str = "doc_id", text: str = "text", capacity: int = 4096
+    docs: DataFrame, tokenizer: str, end_id: int, key: str = "doc_id", text: str = "text", capacity: int = 4096, remembered: int = REMEMBERED
 ) -> DataFrame:
     """One row for each piece of a document: ``key``, ``start`` (tokens of the document before it),
     ``ids`` (little-endian unsigned 32-bit integers), ``doc_tokens``, ``sequence_id`` and ``offset`` in the sequence.
 
-    Each task packs what it reads, so no text is shuffled.
+    Each task packs what it reads, so no text is shuffled. ``remembered`` is the size of a worker's cache of words in bytes.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encoder, end = word_encoder(tokenizer), np.array([end_id], "<u4").tobytes()
+        encoder, end = word_encoder(tokenizer, remembered), np.array([end_id], "<u4").tobytes()
         sequence = TaskContext.get().partitionId() << 33
         # waiting pieces: document, first token, ids, tokens of the document
         waiting: list[tuple[object, int, bytes, int]] = []

@@ -28,7 +28,7 @@ from lakeforge.llm.texts import map_texts
 WORD, PART = regex.compile("\n|▁?[^▁\n]+|▁"), regex.compile(r"\n|▁?\p{L}+|▁?[^\p{L}▁\n]+|▁")
 MIXED = regex.compile(r"\p{L}[^\p{L}]|[^\p{L}▁]\p{L}")
 # Bytes of words that a worker has met lately, and as many again of those it met before; and what a word takes besides its characters and ids.
-REMEMBERED, ENTRY = 150_000_000, 330
+REMEMBERED, ENTRY = 250_000_000, 330
 
 
 class PieceSearch:
@@ -60,26 +60,26 @@ class PieceSearch:
         self.size = 0
 
     def lattice(self, word: str) -> tuple[list[list[tuple]], list[float]]:
-        """For each place in a word the arcs (start, score, ids) of all pieces that end there, and the best score up to it."""
+        """For each place in a word the arcs (start, (score, ids)) of all pieces that end there, and the best score up to it."""
         size, look = len(word), self.pieces.get
         arcs, best = [[] for _ in range(size + 1)], [0.0] + [-math.inf] * size
-        for start in range(size):
+        for start, single in enumerate(word):
             here, end = best[start], start + 1
-            piece = look(word[start])
+            piece = look(single)
             if not piece:
-                ids = tuple(self.bytes.get(b, self.model.unk_id()) for b in word[start].encode("utf-8", "surrogatepass"))
-                arcs[end].append((start, self.fallback * len(ids), ids))
-                if here + self.fallback * len(ids) > best[end]:
-                    best[end] = here + self.fallback * len(ids)
+                ids = tuple(self.bytes.get(b, self.model.unk_id()) for b in single.encode("utf-8", "surrogatepass"))
+                score = self.fallback * len(ids)
+                arcs[end].append((start, (score, ids)))
+                if here + score > best[end]:
+                    best[end] = here + score
             while piece is not None:  # some piece begins like this
                 if piece:
-                    score, ids = piece
-                    arcs[end].append((start, score, ids))
-                    if here + score > best[end]:
-                        best[end] = here + score
-                end += 1
-                if end > size:
+                    arcs[end].append((start, piece))
+                    if (total := here + piece[0]) > best[end]:
+                        best[end] = total
+                if end == size:
                     break
+                end += 1
                 piece = look(word[start:end])
         return arcs, best
 
@@ -102,13 +102,15 @@ class PieceSearch:
                 found.append((-total, ids.tobytes()))
                 wanted -= 1
                 continue
-            for start, score, ids in arcs[at]:
-                score += behind
-                total = -(forward[start] + score)
-                if len(queue) < wanted or total < queue[-1][0]:
+            last = queue[-1][0] if len(queue) == wanted else math.inf
+            for start, piece in arcs[at]:
+                score = piece[0] + behind
+                if (total := -(forward[start] + score)) < last:
                     made += 1
-                    insort(queue, (total, made, start, score, (ids, chain)))
-                    del queue[wanted:]
+                    insort(queue, (total, made, start, score, (piece[1], chain)))
+                    if len(queue) >= wanted:
+                        del queue[wanted:]
+                        last = queue[-1][0]
         return found
 
     def choices(self, words: list[str]) -> list[tuple[bytes, float, float]]:

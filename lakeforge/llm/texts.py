@@ -54,9 +54,9 @@ def hash_share(key: Column, seed: int = 0) -> Column:
 
 def bounded_sample(rows: DataFrame, group: str, key: str, size: Column, limit: int) -> DataFrame:
     """Rows of each value of ``group``, drawn by a hash of ``key``, so that the expected sum of
-    ``size`` is ``limit`` a group at most; smaller groups stay whole."""
-    totals = rows.groupBy(group).agg(F.sum(size).alias("total")).collect()
-    rates = [F.lit(x) for r in totals if r[group] is not None for x in (r[group], min(1.0, limit / max(1, r["total"] or 0)))]
+    ``size`` is ``limit`` a group at most; smaller groups stay whole, and each keeps one row at least."""
+    totals = rows.groupBy(group).agg(F.sum(size).alias("total"), F.min(hash_share(F.col(key))).alias("first")).collect()
+    rates = [F.lit(x) for r in totals if r[group] is not None for x in (r[group], max(r["first"], min(1.0, limit / max(1, r["total"] or 0))))]
     if not rates:
         return rows.limit(0)
-    return rows.where(hash_share(F.col(key)) < F.create_map(*rates)[F.col(group)])
+    return rows.where(hash_share(F.col(key)) <= F.create_map(*rates)[F.col(group)])

@@ -10,7 +10,7 @@ import os
 from array import array
 
 # Bytes of words that a worker has met lately, and as many again of those it met before.
-REMEMBERED = 90_000_000
+REMEMBERED = 160_000_000
 # What a word takes besides its characters and ids.
 ENTRY = 190
 # Characters at which str.split() cuts though they are no white space to a tokenizer.
@@ -32,7 +32,7 @@ def _words(text: str) -> list[str]:
 class WordEncoder:
     """Encodes texts as little-endian 32-bit ids, without special tokens."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, remembered: int = REMEMBERED):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
         from tokenizers import Tokenizer
 
@@ -40,7 +40,7 @@ class WordEncoder:
         self.special = tuple(t.content for t in self.tokenizer.get_added_tokens_decoder().values())
         self.known: dict[str, bytes] = {"": b""}
         self.older: dict[str, bytes] = {}
-        self.size = 0
+        self.size, self.remembered = 0, remembered
         # Words of small Latin letters can go to the model straight away, spelt as it knows them, if nothing before it cuts them.
         letters = "".join(c for c in map(chr, range(256)) if c.isalpha() and c.islower())
         self.spelt = {ord(c): self.tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in letters}
@@ -49,7 +49,7 @@ class WordEncoder:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; null is empty."""
         words = [_words(t or "") for t in texts]
-        if self.size > REMEMBERED:  # words that come again move on from the older ones, the others are dropped
+        if self.size > self.remembered:  # words that come again move on from the older ones, the others are dropped
             self.older, self.known, self.size = self.known, {"": b""}, 0
         known = self.known
         found = [list(map(known.get, text)) for text in words]
@@ -100,8 +100,8 @@ class WordEncoder:
 _encoders: dict[str, WordEncoder] = {}
 
 
-def word_encoder(path: str) -> WordEncoder:
+def word_encoder(path: str, remembered: int = REMEMBERED) -> WordEncoder:
     """The encoder of this Python worker for a tokenizer file; tasks that follow share it."""
     if path not in _encoders:
-        _encoders[path] = WordEncoder(path)
+        _encoders[path] = WordEncoder(path, remembered)
     return _encoders[path]

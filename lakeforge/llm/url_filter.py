@@ -52,22 +52,28 @@ def host_links(pages: DataFrame, host: str, html: str) -> DataFrame:
     return found.where(F.col("source") != F.col("target")).join(known, "target", "left_semi")
 
 
-def spread(seeds: DataFrame, edges: DataFrame, damping: float = 0.7, rounds: int = 12) -> DataFrame:
+def spread(seeds: DataFrame, edges: DataFrame, damping: float = 0.7, change: float = 0.001) -> DataFrame:
     """Personalised PageRank of several walks at once: ``(walk, host, mass)``.
 
-    ``seeds`` are (walk, host, mass) and ``edges`` (walk, host, target, share). After ``rounds``
-    rounds the part not yet spread is ``damping ** rounds`` of the whole (1.4 %).
+    ``seeds`` are (walk, host, mass) and ``edges`` (walk, host, target, share). The mass of the walks moves on until in four rounds it reaches no
+    new host and less than ``change`` of it moves, so chains of links are followed to their ends.
     """
     start = seeds.select("walk", "host", (F.col("mass") * (1 - damping)).alias("mass"))
-    now = seeds
-    for done in range(1, rounds + 1):
-        flow = now.join(edges, ["walk", "host"]).select(
-            "walk", F.col("target").alias("host"), (F.col("mass") * F.col("share") * damping).alias("mass")
-        )
-        now = flow.unionByName(start).groupBy("walk", "host").agg(F.sum("mass").alias("mass"))
-        if done % 4 == 0:
-            now = now.checkpoint()
-    return now
+    now, reached = seeds, -1
+    while True:
+        before = now
+        for _ in range(4):
+            flow = now.join(edges, ["walk", "host"]).select(
+                "walk", F.col("target").alias("host"), (F.col("mass") * F.col("share") * damping).alias("mass")
+            )
+            now = flow.unionByName(start).groupBy("walk", "host").agg(F.sum("mass").alias("mass"))
+        now = now.checkpoint()
+        both = now.withColumn("new", F.lit(1)).unionByName(before.select("walk", "host", (-F.col("mass")).alias("mass"), F.lit(0).alias("new")))
+        moved = both.groupBy("walk", "host").agg(F.abs(F.sum("mass")).alias("moved"), F.max("new").alias("new"))
+        hosts, moved = moved.agg(F.sum("new"), F.coalesce(F.sum("moved"), F.lit(0.0))).first()
+        if hosts == reached and moved < change or not hosts:
+            return now
+        reached = hosts
 
 
 def judge_urls(

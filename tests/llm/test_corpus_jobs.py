@@ -130,7 +130,7 @@ def test_segmentations_are_the_best_of_all():
     def every(word, end):
         if not end:
             return [0.0]
-        return [score + rest for start, score, _ in search.lattice(word)[0][end] for rest in every(word, start)]
+        return [score + rest for start, (score, _) in search.lattice(word)[0][end] for rest in every(word, start)]
 
     for text in ("unbelievable", "the cat's", "a  b\nç €"):
         found = search.segment(text)

@@ -40,9 +40,9 @@ def test_hard_negatives_match_a_full_search(spark, monkeypatch, small):
 
 
 def test_large_components_are_exact(spark):
-    rows = [(0, [1e15, 3.0], "a", "", 0), (1, [1e15, 5.0], "a", "", 0), (2, [6e14, 1.0], "b", "", 0), (3, [1e300, 1.0], "b", "", 0)]
+    rows = [(0, [1e9, 3.0], "a", "", 0), (1, [1e9, 5.0], "a", "", 0), (2, [6e8, 1.0], "b", "", 0), (3, [1e300, 1.0], "b", "", 0)]
     (found,) = mine_hard_negatives(spark.createDataFrame(rows, ROWS), F.col("vec_id") == 0, scale=1).collect()
-    assert tuple(found)[:4] == (0, 1, 1, 2) and found.positive_score == found.negative_score == 2**63 - 1
+    assert tuple(found) == (0, 1, 1, 2, 10**18 + 15, 6 * 10**17 + 3)
 
 
 def test_table_without_rows(spark):

@@ -56,5 +56,5 @@ def test_very_long_words(spark):
 
 def test_runs_of_letters(spark):
     docs = spark.createDataFrame([(1, "Ångström's ÉTÉ x2y", "w"), (2, None, "w"), (3, "", "w"), (3, "12", "w")], "doc_id long, text string, word string")
-    assert sorted(map(tuple, letter_runs(docs).collect())) == [(1, "s"), (1, "x"), (1, "y"), (1, "ÉtÉ"), (1, "Ångström")]
+    assert sorted(map(tuple, letter_runs(docs).collect())) == [(1, "s"), (1, "x"), (1, "y"), (1, "Ångström"), (1, "ÉtÉ")]
     assert spelling_groups(letter_runs(docs.limit(0))).isEmpty()
