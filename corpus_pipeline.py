@@ -3,7 +3,7 @@
 Each stage is a function of (session, documents, data folder). Its result is written as Parquet and read
 again as the documents of the next, so a stage that fails can be run again by itself. All stages but the
 last return the columns of the documents and leave out rows only: first texts in no known language, then
-toxic ones, then all but one of each group of near-duplicates. The last packs the rest into
+toxic ones, then all rows but one of each group of near-duplicates. The last packs the rest into
 sequences. Null and empty texts have no language and leave in the first stage.
 """
 
@@ -39,14 +39,24 @@ def not_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document, that of the smallest id, of each group of near-duplicates."""
-    groups = ngram_join.near_duplicate_groups(docs)
-    return docs.join(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id"), "doc_id", "left_anti")
+    """One row of each group of near-duplicates.
+
+    Rows are numbered first, as their ids may repeat or be null; the numbers are stored, so that they stay the same whenever
+    a part of the work is done again.
+    """
+    path = os.path.join(new_run_folder(spark, "numbered"), "rows")
+    docs.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row")).write.parquet(path)
+    rows = spark.read.parquet(path)
+    groups = ngram_join.near_duplicate_groups(rows.select("number", F.col("row.text").alias("text")), key="number")
+    return rows.join(groups.where(F.col("number") != F.col("component_id")).select("number"), "number", "left_anti").select("row.*")
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The pieces of all documents in training sequences."""
-    return jobs.packed(docs)
+    """The pieces of all documents in training sequences.
+
+    Workers may still hold memory of the stages before, so they remember fewer words than packing alone would.
+    """
+    return jobs.packed(docs, remembered=60_000_000)
 
 
 STAGES = [
