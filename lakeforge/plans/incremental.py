@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from lakeforge.operators.cleaning import clean_order_lines, clean_orders, clean_products
 from lakeforge.operators.star import FACT_COLUMNS, fact_orders
-from lakeforge.streaming.common import among
+from lakeforge.schemas import FACT_ORDERS
+from lakeforge.streaming.common import among, gathered
 
 
 def _fs(spark: SparkSession, path: str):
@@ -86,12 +87,12 @@ class IncrementalFact:
         )
         lines_t, heads_t = all_lines.where(touched).drop("bucket"), all_heads.where(touched).drop("bucket")
         fact = fact_orders(lines_t, heads_t, all_products).withColumn("bucket", self._bucket())
-        (fact.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (gathered(fact, "bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(self.fact_dir))
         _mark(self.spark, os.path.join(self.commits, f"{int(batch_no)}"))
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.fact_dir).select(*FACT_COLUMNS)
+        return self.spark.read.schema(FACT_ORDERS).parquet(self.fact_dir).select(*FACT_COLUMNS)
 
 
 def incremental_fact_orders(spark: SparkSession, batches: Iterable[tuple[DataFrame, DataFrame, DataFrame]],

@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeforge.operators import (
+    baskets,
     customers,
     generate,
     inventory,
@@ -301,6 +302,14 @@ def order_fill_dates(spark: SparkSession, raw_dir: str) -> DataFrame:
     )
 
 
+def product_recommendations(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return baskets.product_recommendations(silver(spark, raw_dir, "order_lines"), silver(spark, raw_dir, "order_headers"))
+
+
+def product_pair_co_purchase(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return baskets.product_pair_co_purchase(silver(spark, raw_dir, "order_lines"))
+
+
 def customer_rfm(spark: SparkSession, raw_dir: str) -> DataFrame:
     return customers.customer_rfm(fact(spark, raw_dir), "2025-01-01")
 

@@ -177,9 +177,10 @@ def silver_quarantine(spark: SparkSession, raw_dir: str, silver_dir: str, quaran
     write_silver(spark, raw_dir, silver_dir)
     parts = []
     for raw_name in schemas.RAW_TABLES:
-        normalised = normalise_missing(read_raw(spark, raw_dir, raw_name))
+        # The rules look at normalised values; what is kept of a row is what was delivered.
+        normalised = normalise_missing(read_raw(spark, raw_dir, raw_name).select("*", F.struct("*").alias("delivered")))
         dropped = normalised.select(
-            "*",
+            "delivered.*",
             F.lit(raw_name).alias("dropped_from"),
             cleaning.drop_reason(raw_name).alias("drop_reason"),
         ).where(F.col("drop_reason").isNotNull())

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from lakeforge.sources.versions import file_system
+
 
 def file_stream(
     spark: SparkSession,
@@ -41,6 +43,13 @@ def batch_folder(root: str, batch_id: int) -> str:
     return os.path.join(root, f"batch_id={int(batch_id)}")
 
 
+def read_kept(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """A table that a stream keeps. The schema is declared, because a stream without usable rows writes no file, and one without
+    any rows not even the folder."""
+    files, place = file_system(spark, path)
+    return spark.read.schema(schema).parquet(path) if files.exists(place) else spark.createDataFrame([], schema)
+
+
 def among(column: str, parts: DataFrame) -> Column:
     """A filter on the values of partition column ``column`` that occur in ``parts``, as constants, so
     that only their folders are read. One value per touched folder reaches the caller."""
@@ -49,6 +58,11 @@ def among(column: str, parts: DataFrame) -> Column:
     return known | F.col(column).isNull() if None in values else known
 
 
+def gathered(df: DataFrame, column: str, files: int = 4) -> DataFrame:
+    """``df`` dealt out so that each value of partition column ``column`` gets ``files`` files at most, not one from every task."""
+    return df.repartition(column, F.pmod(F.xxhash64(*df.columns), F.lit(files)))
+
+
 def replace_touched_partitions(
     spark: SparkSession,
     batch_part: DataFrame,
@@ -66,11 +80,11 @@ def replace_touched_partitions(
     turns them into final rows, and only those partitions of ``table_dir`` are replaced.
     """
     schema = batch_part.schema  # declared, because a batch without usable rows writes no file
-    batch_part.write.mode("overwrite").partitionBy(partition_col).parquet(batch_folder(partial_dir, batch_id))
+    gathered(batch_part, partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(batch_folder(partial_dir, batch_id))
     written = spark.read.schema(schema).parquet(batch_folder(partial_dir, batch_id))
     stored = spark.read.schema(schema).parquet(partial_dir).where(among(partition_col, written))
     (
-        combine(stored)
+        gathered(combine(stored), partition_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)

@@ -18,7 +18,7 @@ from lakeforge import schemas
 from lakeforge.functions.numeric import micros_sum, micros_to_double
 from lakeforge.operators.cleaning import clean_order_lines, clean_orders
 from lakeforge.operators.star import FACT_COLUMNS, fact_orders
-from lakeforge.streaming.common import among, batch_folder, file_stream, run_available
+from lakeforge.streaming.common import among, batch_folder, file_stream, gathered, read_kept, run_available
 
 _LINE_COLS = ["order_line_id", "order_id", "product_id", "quantity"]
 _HEAD_COLS = ["order_id", "order_date", "customer_id", "status"]
@@ -60,7 +60,7 @@ def stream_fact_orders(
     ).withColumn("bucket", F.floor(F.col("order_id") / bucket_width))
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").partitionBy("bucket").parquet(batch_folder(landing, batch_id))
+        gathered(batch, "bucket").write.mode("overwrite").partitionBy("bucket").parquet(batch_folder(landing, batch_id))
         touched = among("bucket", spark.read.schema(batch.schema).parquet(batch_folder(landing, batch_id)))
         stored = spark.read.schema(batch.schema).parquet(landing).where(touched)
         line_rows = stored.where(F.col("kind") == "line").select("bucket", *_LINE_COLS)
@@ -68,13 +68,13 @@ def stream_fact_orders(
         fact = fact_orders(line_rows.drop("bucket"), head_rows, products).withColumn(
             "bucket", F.floor(F.col("order_id") / bucket_width)
         )
-        (fact.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (gathered(fact, "bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(fact_dir))
         written = spark.read.schema(fact.schema).parquet(fact_dir).where(touched)
         revenue = written.groupBy("bucket", "date").agg(
             micros_sum("extended_amount").alias("revenue")
         )
-        (revenue.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (gathered(revenue, "bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(revenue_dir))
 
     writer = events.writeStream.foreachBatch(each_batch).option("checkpointLocation", os.path.join(root, "_checkpoint"))
@@ -86,13 +86,13 @@ def stream_order_lines_enriched(spark: SparkSession, lines_source: str, headers_
                                 products: DataFrame, root: str, **options) -> DataFrame:
     """The fact maintained from the line and header streams, as stored."""
     fact_dir, _ = stream_fact_orders(spark, lines_source, headers_source, products, root, **options)
-    return spark.read.parquet(fact_dir).select(*FACT_COLUMNS)
+    return read_kept(spark, fact_dir, schemas.FACT_ORDERS).select(*FACT_COLUMNS)
 
 
 def stream_daily_revenue(spark: SparkSession, lines_source: str, headers_source: str,
                          products: DataFrame, root: str, **options) -> DataFrame:
     """Revenue per order date (null date included) maintained from the fact stream."""
     _, revenue_dir = stream_fact_orders(spark, lines_source, headers_source, products, root, **options)
-    return spark.read.parquet(revenue_dir).groupBy("date").agg(
+    return read_kept(spark, revenue_dir, "date timestamp_ntz, revenue decimal(30,0)").groupBy("date").agg(
         micros_to_double(F.sum("revenue")).alias("revenue")
     )

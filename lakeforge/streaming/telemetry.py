@@ -12,7 +12,7 @@ from lakeforge.functions.numeric import micros_sum, micros_to_double
 from lakeforge.functions.times import floor_hour, ntz_micros
 from lakeforge.operators.cleaning import clean_downtime, clean_sensor_readings
 from lakeforge.operators.machines import SLOT_MICROS, sessions_from_points
-from lakeforge.streaming.common import file_stream, replace_touched_partitions, run_available
+from lakeforge.streaming.common import file_stream, read_kept, replace_touched_partitions, run_available
 
 
 
@@ -96,6 +96,11 @@ def _hourly_combine(parts: DataFrame) -> DataFrame:
     )
 
 
+# Schemas of the stored tables.
+HOURLY = "hour timestamp_ntz, machine_id string, avg_temp double, avg_vibration double, total_units long, day date"
+DAILY = "machine_id string, events long, minutes_down long, date date"
+
+
 def stream_sensor_hourly_kpis(spark: SparkSession, source: str, root: str,
                               name_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Hourly machine KPIs kept current from the reading stream, late readings included.
@@ -114,7 +119,7 @@ def stream_sensor_hourly_kpis(spark: SparkSession, source: str, root: str,
     stream = file_stream(spark, source, schemas.SENSOR_READINGS, name_glob, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", os.path.join(root, "_checkpoint"))
     run_available(writer)
-    return spark.read.parquet(table_dir).select("hour", "machine_id", "avg_temp", "avg_vibration", "total_units")
+    return read_kept(spark, table_dir, HOURLY).select("hour", "machine_id", "avg_temp", "avg_vibration", "total_units")
 
 
 def stream_downtime_daily(spark: SparkSession, source: str, root: str,
@@ -140,7 +145,7 @@ def stream_downtime_daily(spark: SparkSession, source: str, root: str,
     stream = file_stream(spark, source, schemas.DOWNTIME_EVENTS, name_glob, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", os.path.join(root, "_checkpoint"))
     run_available(writer)
-    return spark.read.parquet(table_dir).select("date", "machine_id", "events", "minutes_down")
+    return read_kept(spark, table_dir, DAILY).select("date", "machine_id", "events", "minutes_down")
 
 
 def stream_machine_sessions(spark: SparkSession, source: str, root: str,
@@ -165,5 +170,5 @@ def stream_machine_sessions(spark: SparkSession, source: str, root: str,
     stream = file_stream(spark, source, schemas.SENSOR_READINGS, name_glob, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", os.path.join(root, "_checkpoint"))
     run_available(writer)
-    landed = spark.read.parquet(points_dir).groupBy("machine_id", "t", "slot").agg(F.sum("n").alias("n"))
+    landed = read_kept(spark, points_dir, "machine_id string, t long, n long, slot long").groupBy("machine_id", "t", "slot").agg(F.sum("n").alias("n"))
     return sessions_from_points(landed, minutes)

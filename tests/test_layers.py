@@ -51,6 +51,14 @@ def test_quarantine_law(spark, tmp_path):
     }
 
 
+def test_quarantined_rows_are_kept_as_delivered(spark, tmp_path):
+    raw = write_raw(spark, str(tmp_path / "raw"), {"order_headers": [(1, None, None, "N/A")]})
+    layers.silver_quarantine(spark, raw, str(tmp_path / "silver"), str(tmp_path / "q"))
+    (reading,) = read_table(spark, str(tmp_path / "q"), "machine_sensor_readings").collect()
+    (header,) = read_table(spark, str(tmp_path / "q"), "order_headers").collect()
+    assert reading.temp_c != reading.temp_c and header.status == "N/A"
+
+
 def test_round_trips(spark, tmp_path, sf_mid):
     back = roundtrips.csv_roundtrip(spark, sf_mid, str(tmp_path / "csv"))
     src = spark.read.parquet(os.path.join(sf_mid, "products.parquet"))

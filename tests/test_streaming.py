@@ -10,6 +10,7 @@ from lakeforge.plans.inputs import fact, silver
 from lakeforge.plans import jobs
 from lakeforge.streaming import orders, telemetry
 from tests.compare import assert_same_rows
+from tests.fixture_tables import ts, write_raw
 
 
 def _split(spark, src, table, folder, parts):
@@ -103,3 +104,25 @@ def test_incremental_fact(spark, sf_small, tmp_path):
     for i in range(3):
         store.apply(i, split(lines, i), split(heads, (i + 2) % 3), split(prods, (i + 1) % 3))
     assert_same_rows(rows(store.read()), rows(fact(spark, sf_small)))
+
+
+def test_streams_without_usable_rows_end_with_empty_tables(spark, scratch):
+    raw = write_raw(spark, f"{scratch}/raw", {
+        "machine_sensor_readings": [(1, None, "M1", 20.0, 0.5, 40), (2, ts("2024-01-01"), "M1", None, 0.5, 40)],
+        "downtime_events": [(1, "M1", ts("2024-01-01"), ts("2024-01-01"), 0, "Jam")],
+        "order_lines": [(1, None, 1, 1)], "order_headers": [(1, None, None, "SHIPPED")],
+    })
+    products = silver(spark, raw, "products")
+    for source in (lambda table: f"{raw}/{table}.parquet", lambda table: f"{scratch}"):  # rows of no use, and no rows at all
+        folder = lambda name: f"{scratch}/out/{len(source(''))}-{name}"
+        glob = None if source("") != scratch else "nothing"
+        sales = {"lines_glob": glob, "headers_glob": glob}
+        found = {
+            "kpi_machine_hourly": telemetry.stream_sensor_hourly_kpis(spark, source("machine_sensor_readings"), folder("kpi"), glob),
+            "agg_downtime_daily": telemetry.stream_downtime_daily(spark, source("downtime_events"), folder("down"), glob),
+            "machine_sessions": telemetry.stream_machine_sessions(spark, source("downtime_events"), folder("sessions"), "nothing"),
+            "fact_orders": orders.stream_order_lines_enriched(spark, source("order_lines"), source("order_headers"), products, folder("fact"), **sales),
+            "daily_revenue": orders.stream_daily_revenue(spark, source("order_lines"), source("order_headers"), products, folder("revenue"), **sales),
+        }
+        for name, table in found.items():
+            assert table.isEmpty() and table.columns == getattr(jobs, name)(spark, raw).columns, name
