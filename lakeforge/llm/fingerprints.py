@@ -84,8 +84,10 @@ def with_next(docs: DataFrame, key: str, text: str, buckets: int) -> DataFrame:
     docs = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     shares = [k / buckets for k in range(1, buckets)]
     cuts = sorted(set(docs.approxQuantile("id", shares, 1 / (4 * buckets)))) if buckets > 1 else []
-    cut = Bucketizer(splits=[-float("inf"), *cuts, float("inf")], inputCol="place", outputCol="bucket").transform
-    placed = cut(docs.withColumn("place", F.col("id").cast("double"))).withColumn("bucket", F.col("bucket").cast("int"))
+    placed = docs.withColumn("place", F.col("id").cast("double")).withColumn("bucket", F.lit(0))
+    if cuts:
+        cut = Bucketizer(splits=[-float("inf"), *cuts, float("inf")], inputCol="place", outputCol="bucket")
+        placed = cut.transform(placed.drop("bucket")).withColumn("bucket", F.col("bucket").cast("int"))
     tops = placed.groupBy("bucket").agg(F.max("id").alias("top")).orderBy("bucket").collect()  # one row a bucket
     guests = [(row["top"], tops[i + 1 - len(tops)]["bucket"]) for i, row in enumerate(tops)]
     first = F.broadcast(docs.sparkSession.createDataFrame(guests, "id long, host int"))

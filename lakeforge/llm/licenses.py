@@ -176,7 +176,7 @@ def find_notices(files: DataFrame, text: str = "text", templates: list[tuple[str
 
         return compute
 
-    kept = F.struct(*(F.col(f"`{c}`") for c in files.columns if c != text)).alias("row")
+    kept = F.struct(*(F.col(f"`{c}`") for c in files.columns if c not in (text, "license", "similarity"))).alias("row")
     fields = [StructField("tag", StringType()), StructField("passages", ArrayType(_passage))]
     scanned = map_texts(files.select(kept, F.col(f"`{text}`").alias("text")), "text", start, fields, keep=["row"])
     scanned = stored(scanned.withColumn("file", F.monotonically_increasing_id()), "passages")
@@ -202,12 +202,14 @@ def find_notices(files: DataFrame, text: str = "text", templates: list[tuple[str
 
 def file_licenses(files: DataFrame, path: str = "path", text: str = "text", least: float = 0.6) -> DataFrame:
     """``files`` without their text, with ``license``, ``similarity`` and ``inherited_from``: the directory
-    whose licence file applies, null for a file with a notice of its own."""
-    found = find_notices(files, text, least=least)
-    directory, name = F.regexp_extract(path, "^(.*/)?[^/]*$", 1), F.regexp_extract(path, "[^/]*$", 0)
-    found = found.withColumn("directory", F.when(F.col(path).isNotNull(), directory))
+    whose licence file applies, null for a file with a notice of its own. Input columns of these names give way."""
+    others = [c for c in files.columns if c not in (text, "license", "similarity", "inherited_from")]
+    rows = files.select(F.struct(*(F.col(f"`{c}`") for c in others)).alias("row"), F.col(f"`{path}`").alias("path"), F.col(f"`{text}`").alias("text"))
+    found = find_notices(rows, least=least)
+    directory, name = F.regexp_extract("path", "^(.*/)?[^/]*$", 1), F.regexp_extract("path", "[^/]*$", 0)
+    found = found.withColumn("directory", F.when(F.col("path").isNotNull(), directory))
     sources = found.where(name.rlike(LICENSE_FILE) & F.col("license").isNotNull())
-    first = F.min(F.struct((-F.col("similarity")).alias("order"), F.col(path).alias("path"), F.col("license").alias("given")))
+    first = F.min(F.struct((-F.col("similarity")).alias("order"), F.col("path").alias("path"), F.col("license").alias("given")))
     sources = sources.groupBy(F.col("directory").alias("above")).agg(first.alias("first")).select("above", "first.given")
     parts = F.split("directory", "/")
     above = F.transform(
@@ -220,7 +222,7 @@ def file_licenses(files: DataFrame, path: str = "path", text: str = "text", leas
     joined = found.join(broadcast_if_small(nearest), "directory", "left").drop("directory")
     own = F.col("license").isNotNull()
     return joined.select(
-        *[c for c in found.columns if c not in ("license", "similarity", "directory")],
+        "row.*",
         F.coalesce("license", "nearest.given").alias("license"), "similarity",
         F.when(~own, F.col("nearest.above")).alias("inherited_from"),
     )
