@@ -193,3 +193,26 @@ def test_licences_by_text_header_notice_and_tag(spark):
     found = licenses.find_notices(spark.createDataFrame(files + [(f"p{k}/None", f"{prose} the of {k}") for k in range(200)], "path string, text string"))
     wrong = [(r.path, r.license, r.similarity) for r in found.collect() if r.path.split("/", 1)[1] != str(r.license)]
     assert not wrong
+
+
+def test_fingerprints_and_token_files_of_odd_tables(spark, scratch):
+    none = spark.createDataFrame([], DOCS)
+    assert fingerprints.fingerprints_with_edits(none).isEmpty()
+    token_files.write_token_files(none, os.path.join(scratch, "none"), tokenizer_file(), 1)
+    assert token_files.read_token_files(spark, os.path.join(scratch, "none")).isEmpty()
+    twice = spark.createDataFrame([(1, "one two", "")] * 3 + [(1, None, "")], DOCS)
+    assert {r.fingerprint for r in fingerprints.fingerprints_with_edits(twice).collect()} == {fingerprints.fingerprint("one two"), fingerprints.fingerprint("")}
+
+
+def test_groups_of_fingerprints_match_all_pairs(spark):
+    rows = _corpus()
+    found = fingerprints.near_duplicates(spark.createDataFrame(rows, DOCS)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == _groups(rows)
+
+
+def test_licence_scan_keeps_columns_of_any_name(spark):
+    files = spark.createDataFrame([("a/LICENSE", "Released under the MIT License.", "x", "d", 1), ("a/b.txt", "", "y", "e", 2)], "path string, text string, license string, directory string, row int")
+    found = licenses.file_licenses(files)
+    assert found.columns == ["path", "directory", "row", "license", "similarity", "inherited_from"]
+    assert sorted(tuple(r)[:4] for r in found.collect()) == [("a/LICENSE", "d", 1, "MIT"), ("a/b.txt", "e", 2, "MIT")]
+    assert licenses.file_licenses(files.limit(0)).isEmpty()
