@@ -7,6 +7,7 @@ Commands mirror the layer jobs:
   gold    SILVER GOLD              build gold from silver
   refresh RAW ROOT                 raw Parquet folder → ROOT/silver, ROOT/gold and the quality gate
   quality SILVER GOLD              run the quality gate; exit status 1 on the first failure
+  report  GOLD                    show the three business reports from stored gold
   query   NAME RAW [--rows N]      run a named query over a raw Parquet folder and show it
 """
 
@@ -37,6 +38,8 @@ def main(argv: list[str] | None = None) -> int:
     q = sub.add_parser("quality")
     q.add_argument("silver")
     q.add_argument("gold")
+    t = sub.add_parser("report")
+    t.add_argument("gold")
     n = sub.add_parser("query")
     n.add_argument("name")
     n.add_argument("raw")
@@ -45,7 +48,7 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = SparkSession.builder.appName(f"lakeforge-{args.command}").getOrCreate()
     from lakeforge.operators import quality
-    from lakeforge.plans import bronze, jobs, layers
+    from lakeforge.plans import bronze, gold_reports, jobs, layers
 
     if args.command == "bronze":
         d = bronze.BronzeSizes()
@@ -73,6 +76,8 @@ def main(argv: list[str] | None = None) -> int:
             print(err)
             return 1
         print("All quality checks passed.")
+    elif args.command == "report":
+        gold_reports.gold_reports(spark, args.gold, jobs.DEFAULT_AS_OF).orderBy("report", "position").show(1000, False)
     elif args.command == "query":
         getattr(jobs, args.name)(spark, args.raw).show(args.rows, False)
     return 0

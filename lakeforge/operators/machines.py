@@ -209,7 +209,7 @@ def sensor_rolling_anomalies(readings: DataFrame, minutes: int = 60, sigmas: flo
     Each reading adds to its machine's running count, sum and sum of squares at its own time and
     takes that back ``minutes`` later, so the work grows with the readings, however many share an
     hour. The running totals start anew in each clock minute; a small table per (machine, minute)
-    carries the totals of the minutes before. Temperatures count in whole millionths, so that the
+    adds those of the minutes before, day by day. Temperatures count in whole millionths, so that the
     sums are exact and constant readings never look unusual.
     """
     span = minutes * MICROS_PER_MINUTE
@@ -225,9 +225,13 @@ def sensor_rolling_anomalies(readings: DataFrame, minutes: int = 60, sigmas: flo
         (sign * x).cast("decimal(38,0)").alias("s"),
         (sign * x * x).cast("decimal(38,0)").alias("q"),
     ).withColumn("slot", F.floor(F.col("t") / MICROS_PER_MINUTE))
-    totals = changes.groupBy("machine_id", "slot").agg(*[F.sum(c).alias(c) for c in "nsq"])
-    earlier = Window.partitionBy("machine_id").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
-    carried = totals.select("machine_id", "slot", *[F.sum(c).over(earlier).alias(f"{c}_carried") for c in "nsq"])
+    totals = changes.where(sign > 0).groupBy("machine_id", "slot").agg(*[F.sum(c).alias(c) for c in "nsq"])
+    # Before a minute starts, the window holds the ``minutes`` minutes before it; those that a later day still needs are copied to it.
+    day = lambda slot: F.floor(slot / 1440)
+    copied = totals.select("*", F.explode(F.sequence(day(F.col("slot")), day(F.col("slot") + minutes))).alias("day"))
+    earlier = Window.partitionBy("machine_id", "day").orderBy("slot").rangeBetween(-minutes, -1)
+    carried = copied.select("machine_id", "slot", "day", *[F.sum(c).over(earlier).alias(f"{c}_carried") for c in "nsq"])
+    carried = carried.where(F.col("day") == day(F.col("slot"))).drop("day")
     w = Window.partitionBy("machine_id", "slot").orderBy("t").rangeBetween(Window.unboundedPreceding, -1)
     running = changes.select("*", *[F.sum(c).over(w).alias(f"{c}_here") for c in "nsq"]).where(sign > 0)
     zero = F.lit(0)
