@@ -56,7 +56,7 @@ def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
     Workers may still hold memory of the stages before, so they remember fewer words than packing alone would.
     """
-    return jobs.packed(docs, remembered=60_000_000)
+    return jobs.packed(docs, remembered=30_000_000)
 
 
 STAGES = [
