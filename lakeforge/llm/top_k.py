@@ -7,7 +7,7 @@ best score so far. Essential postings are traversed for all candidates of a shar
 that are still competitive. Each shard returns its k best, and the shards are merged.
 
 Defined cases: vectors that are null, empty, or hold a null or non-finite component take no part, neither as query nor as
-candidate. Vectors of different lengths never match. Repeated ids are separate candidates; a query
+candidate. Components beyond the range of a long count as its ends, and inner products beyond it aren't defined. Vectors of different lengths never match. Repeated ids are separate candidates; a query
 skips all rows of its own id. Ties go to the smaller id.
 """
 
@@ -62,35 +62,32 @@ def _walk(query_ids, queries, ids, vectors, low, high, k):
     A term adds query * x less the least that this can be, so it adds zero or more.
     """
     kind, (n, width) = vectors.dtype.type, queries.shape
-    least_each = np.minimum(queries * low, queries * high)
     most = np.abs(queries) * (high - low)
-    order = np.argsort(-most, axis=1, kind="stable")
-    rank = np.argsort(order, axis=1, kind="stable")
-    sorted_most = np.take_along_axis(most, order, 1)
-    # What the terms from each rank on can add together; none after the last.
-    rest = np.concatenate((np.cumsum(sorted_most[:, ::-1], 1)[:, ::-1], np.zeros((n, 1), np.int64)), 1)
+    order = np.argsort(-most.sum(0), kind="stable")  # one order of terms for these queries, so that only probed columns are multiplied
+    most, queries, vectors = most[:, order], queries[:, order], vectors[:, order]
+    least_each, factors = np.minimum(queries * low[order], queries * high[order]), queries.astype(kind)
+    # What the terms from each place on can add together; none after the last.
+    rest = np.concatenate((np.cumsum(most[:, ::-1], 1)[:, ::-1], np.zeros((n, 1), np.int64)), 1)
     least = np.full(n, -1, np.int64)  # the k-th best score so far
     best = [np.zeros(0, np.int64)] * 3  # row of the query, candidate, score
     for at in range(0, len(ids), STEP):
         own, block = ids[at : at + STEP], vectors[at : at + STEP]
-        essential = (rest[:, :width] > least[:, None]).sum(1)  # without these nothing beats the k-th best
-        sums, done, upto = np.zeros((n, len(own)), kind), np.zeros(n, np.int64), essential
+        sums, done = np.zeros((n, len(own)), kind), 0
+        upto = int((rest[:, :width] > least[:, None]).sum(1).max())  # without these terms nothing beats a k-th best
         alive = own != query_ids[:, None]
         while True:  # essential terms for all, then the others in turn while many are competitive
-            probed = (rank >= done[:, None]) & (rank < upto[:, None])
-            sums += np.where(probed, queries, 0).astype(kind) @ block.T
-            sums -= np.where(probed, least_each, 0).sum(1).astype(kind)[:, None]
+            probed = slice(done, upto)
+            sums += factors[:, probed] @ block[:, probed].T - least_each[:, probed].sum(1).astype(kind)[:, None]
             done = upto
-            alive &= sums > (least - np.take_along_axis(rest, done[:, None], 1)[:, 0])[:, None]
-            if done.min() == width or alive.mean() < SPARSE:
+            alive &= sums > (least - rest[:, done])[:, None]
+            if done == width or alive.mean() < SPARSE:
                 break
-            upto = np.minimum(done + PROBED, width)
+            upto = min(done + PROBED, width)
         row, column = np.nonzero(alive)
         scores = sums[row, column].astype(np.int64)
-        if done.min() < width:  # few are left: probe those alone
-            probed = rank >= done[:, None]
-            scores += np.einsum("ij,ij->i", np.where(probed, queries, 0)[row].astype(kind), block[column]).astype(np.int64)
-            scores -= np.where(probed, least_each, 0).sum(1)[row]
+        if done < width:  # few are left: probe those alone
+            scores += np.einsum("ij,ij->i", factors[row, done:], block[column, done:]).astype(np.int64)
+            scores -= least_each[:, done:].sum(1)[row]
             alive = scores > least[row]
             row, column, scores = row[alive], column[alive], scores[alive]
         if len(row) > 4 * n * k:  # keep what can be among the k best of this step
