@@ -119,25 +119,27 @@ class PieceSearch:
             self.older, self.known, self.size = self.known, {}, 0
         known = self.known
         found = list(map(known.get, words))
-        for place, (word, choice) in enumerate(zip(words, found)):
-            if choice is None:
-                if (choice := known.get(word)) is None:
-                    if (choice := self.older.get(word)) is None:
-                        all_ = self.search(word)
-                        choice = (all_[0][1], all_[0][0], all_[0][0] - all_[1][0] if len(all_) > 1 else math.inf)
-                    known[word] = choice
-                    self.size += ENTRY + len(word) + len(choice[0])
-                found[place] = choice
+        for place in [i for i, choice in enumerate(found) if choice is None]:
+            word = words[place]
+            if (choice := known.get(word)) is None:
+                if (choice := self.older.get(word)) is None:
+                    all_ = self.search(word)
+                    choice = (all_[0][1], all_[0][0], all_[0][0] - all_[1][0] if len(all_) > 1 else math.inf)
+                known[word] = choice
+                self.size += ENTRY + len(word) + len(choice[0])
+            found[place] = choice
         return found
 
     def segment(self, text: str | None) -> list[tuple[float, bytes]]:
         """The best segmentations of a whole text, in order."""
         words = self.unit.findall(self.model.normalize(text or ""))
         choices = self.choices(words)
-        first, score = [c[0] for c in choices], math.fsum(c[1] for c in choices)
+        first, score, losses = [c[0] for c in choices], math.fsum([c[1] for c in choices]), [c[2] for c in choices]
         # In the n best, only the n - 1 cheapest changes of a word can occur; they are in the words whose second choice loses least.
-        nearest = heapq.nsmallest(self.best - 1, zip((c[2] for c in choices), range(len(choices))))
-        others = {i: self.search(words[i]) for _, i in nearest}
+        others = {}
+        for _ in range(min(self.best - 1, len(words))):
+            place = losses.index(min(losses))
+            others[place], losses[place] = self.search(words[place]), math.inf
         changes = heapq.nsmallest(self.best - 1, ((all_[0][0] - all_[k][0], i, k) for i, all_ in others.items() for k in range(1, len(all_))))
         combined = [(0.0, ())]
         for loss, i, k in changes:
