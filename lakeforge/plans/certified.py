@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -36,8 +37,9 @@ def certified_gold(spark: SparkSession, silver: dict[str, DataFrame], folder: st
     published earlier stay. Returns ``(table, rows_in, repeats, withheld, published)``.
     """
     marked = {name: (_unique if name.startswith("dim_") else _complete)(table, name) for name, table in silver.items()}
-    store_tables(spark, marked, withheld_folder + "/marked")
-    marked = {name: read_table(spark, withheld_folder + "/marked", name) for name in silver}
+    work = os.path.join(withheld_folder, "marked")
+    store_tables(spark, marked, work)
+    marked = {name: read_table(spark, work, name) for name in silver}
     good = {name: table.where(F.col(WITHHELD).isNull()).drop(WITHHELD) for name, table in marked.items()}
     fact = star.fact_orders(good["orders_lines"], good["orders_head"], good["dim_products"])
     marked["fact_orders"] = fact.withColumn(WITHHELD, F.when(F.col("extended_amount") < 0, "non_negative extended_amount"))
@@ -49,11 +51,14 @@ def certified_gold(spark: SparkSession, silver: dict[str, DataFrame], folder: st
     store_tables(spark, {name: table.where(F.col(WITHHELD).isNotNull()) for name, table in marked.items()}, withheld_folder)
     commit_tables(spark, folder, staged)
 
-    counted = [(silver.get(n, marked[n]), "rows_in") for n in marked], [(read_table(spark, withheld_folder, n), "withheld") for n in marked], [(stored[n], "published") for n in marked]
-    rows = reduce(DataFrame.unionByName, [
-        table.groupBy().agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("table"), F.lit(what).alias("what"), "n")
-        for part in counted for name, (table, what) in zip(marked, part)
-    ])
-    counts = {what: F.coalesce(F.sum(F.when(F.col("what") == what, F.col("n"))), F.lit(0)) for what in ("rows_in", "withheld", "published")}
-    report = rows.groupBy("table").agg(*(c.alias(what) for what, c in counts.items()))
-    return report.select("table", "rows_in", (F.col("rows_in") - F.col("withheld") - F.col("published")).alias("repeats"), "withheld", "published")
+    parts = {
+        "rows_in": {name: silver.get(name, marked[name]) for name in marked},
+        "withheld": {name: read_table(spark, withheld_folder, name) for name in marked},
+        "published": stored,
+    }
+    counts = reduce(DataFrame.unionByName, [
+        table.groupBy().agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("table"), F.lit(part).alias("part"), "n")
+        for part, tables in parts.items() for name, table in tables.items()
+    ]).groupBy("table").pivot("part", list(parts)).agg(F.first("n"))
+    repeats = F.col("rows_in") - F.col("withheld") - F.col("published")
+    return counts.select("table", "rows_in", repeats.alias("repeats"), "withheld", "published")
