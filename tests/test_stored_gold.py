@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from lakeforge.__main__ import main
 from lakeforge.operators import quality
 from lakeforge.plans import certified, changes, gold_reports, jobs, layers
 from lakeforge.plans.inputs import silver
@@ -41,7 +42,7 @@ def test_earlier_versions_stay_readable(spark, scratch):
     assert sizes(first) == [1, 2] and sizes(second) == sizes(None) == [3, 2]
 
 
-def test_reports_come_from_stored_gold(spark, scratch):
+def test_reports_come_from_stored_gold(spark, scratch, capsys):
     raw, root = write_raw(spark, f"{scratch}/raw"), f"{scratch}/lake"
     _refresh(spark, raw, root)
     asked = lambda: _rows(gold_reports.gold_reports(spark, f"{root}/gold", "2025-02-03"))
@@ -50,6 +51,7 @@ def test_reports_come_from_stored_gold(spark, scratch):
         own = [r.asDict() for r in getattr(jobs, name)(spark, raw).collect()]
         told = [r.asDict() for r in gold_reports.gold_reports(spark, f"{root}/gold", "2025-02-03").where(F.col("report") == name).orderBy("position").collect()]
         assert [{c: r[c] for c in own[0]} for r in told] == own and [r["position"] for r in told] == list(range(1, len(own) + 1))
+    assert main(["report", f"{root}/gold"]) == 0 and "category_performance" in capsys.readouterr().out
     write_raw(spark, raw, {"order_lines": ORDER_LINES[:2]})
     assert asked() == old
     _refresh(spark, raw, root)
