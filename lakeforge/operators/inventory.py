@@ -78,7 +78,7 @@ def order_fill_dates(lines: DataFrame, headers: DataFrame, movements: DataFrame,
     Repeated lines count once; lines without a dated header are left out.
 
     Units received and ordered so far are laid on one scale and cut into blocks of ``block`` units, which bounds the rows of a task, since
-    each row takes a unit at least.
+    each row takes a unit at least. Windows run from the last unit back, so that each row adds to what the rows after it found.
     """
     dates = headers.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(F.to_date(F.min("order_date")).alias("order_date")).where("order_date is not null")
     demand = lines.select("order_line_id", "order_id", "product_id", "quantity").distinct().join(dates, "order_id").drop("order_id")
@@ -90,9 +90,9 @@ def order_fill_dates(lines: DataFrame, headers: DataFrame, movements: DataFrame,
 
     both = demand.unionByName(received, allowMissingColumns=True).withColumn("block", F.floor(F.col("units") / block))
     firsts = both.groupBy("product_id", "block").agg(F.min("day").alias("day"))
-    after = Window.partitionBy("product_id").orderBy("block").rowsBetween(1, Window.unboundedFollowing)
+    after = Window.partitionBy("product_id").orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
     firsts = firsts.select("product_id", "block", F.min("day").over(after).alias("next"))
-    ahead = Window.partitionBy("product_id", "block").orderBy("units").rangeBetween(0, Window.unboundedFollowing)
+    ahead = Window.partitionBy("product_id", "block").orderBy(F.desc("units")).rangeBetween(Window.unboundedPreceding, 0)
     met = both.withColumn("here", F.min("day").over(ahead)).where("order_line_id is not null").join(firsts, ["product_id", "block"])
     covered = F.coalesce("here", "next")
     filled = F.when(covered.isNotNull(), F.greatest("order_date", covered))

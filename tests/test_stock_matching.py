@@ -68,3 +68,11 @@ def test_fill_dates_match_a_loop(spark, movements, block):
         want.append((key, product, day, n, filled, (filled - day).days if filled else None))
     frames = (spark.createDataFrame(rows, schema) for rows, schema in ((lines + lines[:9], schemas.ORDER_LINES), (heads, schemas.ORDER_HEADERS), (movements, schemas.INVENTORY_MOVEMENTS)))
     assert_same_rows([tuple(r) for r in inventory.order_fill_dates(*frames, block=block).collect()], want)
+
+
+def test_fill_dates_go_through_a_product_once(spark, movements):
+    """A window that ends with the last row would read the rest of a best seller again for each of its rows."""
+    frames = [spark.createDataFrame([], schema) for schema in (schemas.ORDER_LINES, schemas.ORDER_HEADERS)]
+    found = inventory.order_fill_dates(*frames, spark.createDataFrame(movements, schemas.INVENTORY_MOVEMENTS))
+    plan = found._jdf.queryExecution().analyzed().toString().lower()
+    assert "unboundedpreceding" in plan and "unboundedfollowing" not in plan
