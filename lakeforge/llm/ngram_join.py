@@ -1,9 +1,8 @@
 """Exact Jaccard join of documents on word shingles, with R-trees over count vectors.
 
 1. Each document's set of 5-word shingles is hashed. Any two sets that are similar enough share one of the
-   first quarter of their shingles in a common order, so only those become keys. Shingles that are frequent
-   in a sample of the documents come last in that order, which keeps passages that many
-   documents share out of the keys; it affects speed alone.
+   first quarter of their shingles in a common order, so only those become keys. Rare shingles come first in
+   that order, by counts over all documents, which keeps passages that many documents share out of the keys.
 2. One document of each set stands for all its copies. Documents that share a key meet under the smallest id they share it with. Large groups are cut into
    slices, each with the smallest id.
 3. Within a slice every document is a point: its shingles counted in hash groups. An R-tree of these points
@@ -30,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField
 
 from lakeforge.llm.shingles import shingles
-from lakeforge.llm.texts import hash_share, map_texts
+from lakeforge.llm.texts import map_texts
 from lakeforge.operators.components import connected_components
 from lakeforge.operators.joins import broadcast_if_small
 from lakeforge.sources.workspace import new_run_folder
@@ -39,6 +38,8 @@ from lakeforge.sources.workspace import new_run_folder
 BITS = 6, 11
 # Documents of one slice of a large group.
 SLICE = 128
+# Documents are counted for each of 2 ** (8 + 14) groups of shingles, in 2 ** 8 parts of a table.
+PARTS, WITHIN = 8, 14
 # Points in a leaf, and children of an inner node, of the R-tree.
 FANOUT = 8
 
@@ -85,13 +86,16 @@ def count_vector(found: np.ndarray) -> np.ndarray:
     return np.bincount((found >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits)
 
 
-def _stored_counts(found: np.ndarray) -> bytes:
-    """The count vector in as few bytes a number as it needs, after that number of bytes."""
-    counts = count_vector(found)
+def _stored_counts(counts: np.ndarray) -> bytes:
+    """Counts in as few bytes a number as they need, after that number of bytes."""
     width = next(w for w in (1, 2, 4, 8) if counts.max() < 256**w)
     return bytes([width]) + counts.astype(f"<u{width}").tobytes()
 
 
+def _counts(stored: bytes) -> np.ndarray:
+    return np.frombuffer(stored, f"<u{stored[0]}", offset=1).astype(np.int64)
+
+
 def pairs_in_reach(points: list[np.ndarray], sides: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
     """Pairs that can reach a similarity of ``percent``, each once, at least one of them of side 1.
 
@@ -128,31 +132,46 @@ def links_within(slice_: tuple, rows: list[tuple], percent: int) -> list[tuple[i
 
 def partners_within(slice_: tuple, rows: list[tuple], percent: int) -> list[tuple[int, int, int, int]]:
     """(leader, part, side, id) of the rows (id, side, count vector) with a partner in reach."""
-    points = [np.frombuffer(counts, f"<u{counts[0]}", offset=1).astype(np.int64) for *_, counts in rows]
+    points = [_counts(stored) for *_, stored in rows]
     found = {i for pair in pairs_in_reach(points, [side for _, side, _ in rows], percent) for i in pair}
     return [(*slice_, rows[i][1], rows[i][0]) for i in sorted(found)]
 
 
-def frequent_shingles(docs: DataFrame, documents: int, least: int = 3) -> np.ndarray:
-    """Shingles found in ``least`` of about ``documents`` sampled documents, in order."""
-    count = docs.count()
-    sample = docs.where(hash_share(F.col("id"), 3) < documents / max(count, 1))
+def shingle_group(found: np.ndarray) -> np.ndarray:
+    return (found >> np.uint64(64 - PARTS - WITHIN)).astype(np.int64)
+
 
-    def run(batches):
+def shingle_ranks(docs: DataFrame) -> np.ndarray:
+    """For each group of shingles a rank from 0 to 255 that rises with the number of documents, of all ``docs``, that
+    hold one of them. Each task counts its own documents; only the ranks reach the driver."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.zeros(1 << (PARTS + WITHIN), np.uint32)
         for batch in batches:
             for text in batch.column(0):
-                yield pa.RecordBatch.from_arrays([pa.array(shingles(text.as_py()).view(np.int64))], names=["shingle"])
+                table[shingle_group(shingles(text.as_py()))] += np.uint32(1)
+        held = [(k, _stored_counts(part)) for k, part in enumerate(table.reshape(1 << PARTS, -1)) if part.any()]
+        yield pa.RecordBatch.from_arrays([pa.array([k for k, _ in held], pa.int64()), pa.array([c for _, c in held], pa.binary())], names=["part", "counts"])
+
+    def add(part: pa.Table) -> pa.Table:
+        total = np.zeros(1 << WITHIN, np.int64)
+        for stored in part["counts"]:
+            total += _counts(stored.as_py())
+        ranks = np.minimum(255, 8 * np.log2(total + 1)).astype(np.uint8)
+        return pa.table({"part": part["part"][:1], "ranks": pa.array([ranks.tobytes()], pa.binary())})
 
-    found = sample.select("text").mapInArrow(run, "shingle long").groupBy("shingle").count()
-    table = found.where(F.col("count") >= least).select("shingle").toArrow()
-    return np.sort(table["shingle"].to_numpy().view(np.uint64))
+    counted = docs.select("text").mapInArrow(count, "part long, counts binary")
+    out = np.zeros((1 << PARTS, 1 << WITHIN), np.uint8)
+    for part, ranks in counted.groupBy("part").applyInArrow(add, "part long, ranks binary").collect():
+        out[part] = np.frombuffer(ranks, np.uint8)
+    return out.ravel()
 
 
-def _keys(frequent, percent: int):
+def _keys(ranks, percent: int):
     """Rows (key, id): the first shingles of each set, rare ones first."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common = frequent.value
+        rank = ranks.value
         for batch in batches:
             keys, ids, seen = [], [], set()
             for id_, text in zip(batch.column(0).to_pylist(), batch.column(1)):
@@ -161,9 +180,7 @@ def _keys(frequent, percent: int):
                 if not len(found) or (same := _fingerprint(found)) in seen:
                     continue  # within a batch, one of several equal sets stands for all
                 seen.add(same)
-                if len(common):
-                    last = common[np.minimum(np.searchsorted(common, found), len(common) - 1)] == found
-                    found = np.concatenate((found[~last], found[last]))
+                found = found[np.argsort(rank[shingle_group(found)], kind="stable")]
                 keys.append(found[:size])
                 ids.append(np.full(min(size, len(found)), id_, np.int64))
             if keys:
@@ -197,18 +214,14 @@ def _by_slice(groups: DataFrame, solve, percent: int, columns: list[str]) -> Dat
     return rows.mapInArrow(run, ", ".join(f"{c} long" for c in columns))
 
 
-def near_duplicate_groups(
-    docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 75, sample: int = 8192
-) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 75) -> DataFrame:
     """``(key, n_shingles, component_id)`` for each document: the size of its set, and the smallest id
     reachable over links, itself included. Two documents link when the Jaccard similarity of
     their sets is ``percent`` % or more. Ids must be integers.
-
-    ``sample`` is the number of documents in which frequent shingles are looked for.
     """
     docs = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    frequent = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs, sample))
-    keys = docs.mapInArrow(_keys(frequent, percent), "key long, id long")
+    ranks = docs.sparkSession.sparkContext.broadcast(shingle_ranks(docs))
+    keys = docs.mapInArrow(_keys(ranks, percent), "key long, id long")
     return groups_by_keys(docs, keys, percent).withColumnRenamed("id", key)
 
 
@@ -225,7 +238,7 @@ def groups_by_keys(docs: DataFrame, keys: DataFrame, percent: int) -> DataFrame:
     def summaries():
         def compute(texts):
             found = [shingles(t) for t in texts]
-            return [[len(s) for s in found], [_fingerprint(s) for s in found], [_stored_counts(s) for s in found]]
+            return [[len(s) for s in found], [_fingerprint(s) for s in found], [_stored_counts(count_vector(s)) for s in found]]
 
         return compute
 

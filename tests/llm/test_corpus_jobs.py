@@ -52,6 +52,14 @@ def test_near_duplicates_match_all_pairs(spark, monkeypatch, slice_):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == _groups(rows)
 
 
+def test_shingles_are_ranked_by_all_documents(spark):
+    texts = ["one text of five words"] * 7 + ["this text is in two"] * 2 + ["and this text in one"] + [None, ""]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").repartition(5)
+    ranks = ngram_join.shingle_ranks(docs)
+    found = [int(ranks[ngram_join.shingle_group(ngram_join.shingles(t))][0]) for t in (texts[0], texts[7], texts[9])]
+    assert found == [24, 12, 8] and np.count_nonzero(ranks) == 3
+
+
 def test_count_tree_keeps_every_similar_point():
     draw = np.random.default_rng(4)
     points = draw.integers(0, 5, (200, 16))
