@@ -31,7 +31,6 @@ from pyspark.sql.types import BinaryType, LongType, StructField
 from lakeforge.llm.shingles import shingles
 from lakeforge.llm.texts import map_texts
 from lakeforge.operators.components import connected_components
-from lakeforge.operators.joins import broadcast_if_small
 from lakeforge.sources.workspace import new_run_folder
 
 # Least and most bits of the hash groups whose counts are the coordinates of a document.
@@ -40,6 +39,8 @@ BITS = 6, 11
 SLICE = 128
 # Documents are counted for each of 2 ** (8 + 14) groups of shingles, in 2 ** 8 parts of a table.
 PARTS, WITHIN = 8, 14
+# Rows of ids that are sent whole to every task at most.
+BROADCAST_ROWS = 500_000
 # Points in a leaf, and children of an inner node, of the R-tree.
 FANOUT = 8
 
@@ -233,7 +234,8 @@ def groups_by_keys(docs: DataFrame, keys: DataFrame, percent: int) -> DataFrame:
 
     def stored(rows: DataFrame, name: str) -> DataFrame:
         rows.write.parquet(os.path.join(folder, name))
-        return spark.read.parquet(os.path.join(folder, name))
+        # Files of ids are many times smaller than the ids in memory, so their size is no reason to broadcast them.
+        return spark.read.parquet(os.path.join(folder, name)).hint("merge")
 
     def summaries():
         def compute(texts):
@@ -262,7 +264,8 @@ def groups_by_keys(docs: DataFrame, keys: DataFrame, percent: int) -> DataFrame:
     def linked(groups: DataFrame, name: str) -> DataFrame:
         points = groups.join(prints.select("id", "value"), "id")
         near = stored(_by_slice(points, partners_within, percent, ["leader", "part", "side", "id"]), name + "-near")
-        texts = docs.withColumnRenamed("text", "value").join(broadcast_if_small(near), "id")
+        near = F.broadcast(near) if near.count() <= BROADCAST_ROWS else near
+        texts = docs.withColumnRenamed("text", "value").join(near, "id")
         return stored(_by_slice(texts, links_within, percent, ["a", "b"]), name)
 
     links = linked(groups, "links")

@@ -60,6 +60,13 @@ def test_shingles_are_ranked_by_all_documents(spark):
     assert found == [24, 12, 8] and np.count_nonzero(ranks) == 3
 
 
+def test_near_duplicates_without_a_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "BROADCAST_ROWS", 0)
+    rows = _corpus()
+    found = ngram_join.near_duplicate_groups(spark.createDataFrame(rows, DOCS)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == _groups(rows)
+
+
 def test_count_tree_keeps_every_similar_point():
     draw = np.random.default_rng(4)
     points = draw.integers(0, 5, (200, 16))
