@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from lakeforge.functions.numeric import exact_mean
 from lakeforge.functions.times import floor_hour
-from lakeforge.operators.joins import broadcast_if_small
 from lakeforge.sources.workspace import shared_root
 
 # Grid rows generated per task.
@@ -33,19 +32,29 @@ def agg_inventory_movements(movements: DataFrame) -> DataFrame:
 
     Each axis is the distinct non-null values of its column, taken before rows with another
     null key are dropped. The movements are read once, into sums per day, product and type with null keys kept; the axes
-    and the quantities come from those. The result is every combination of the three axes, so they are cross-joined: the
-    product axis is spread over as many tasks as the grid needs and meets the two others, which
-    are broadcast while they are small.
+    and the quantities come from those. The result is every combination of the three axes, so its rows are made last, where
+    each product's sums already lie: only the sums are shuffled, never the combinations. The days and the types
+    are few and sent to all tasks.
     """
     shared_root(movements.sparkSession)
     keys = ["date", "product_id", "movement_type"]
     sums = movements.groupBy(F.to_date("movement_date").alias("date"), *keys[1:]).agg(F.sum("quantity").alias("quantity")).checkpoint()
-    dates, products, types = (sums.select(key).where(F.col(key).isNotNull()).distinct() for key in keys)
-    days = dates.crossJoin(types)
+    types = sums.select("movement_type").where(F.col("movement_type").isNotNull()).distinct()
+    days = sums.agg(F.collect_set("date").alias("days"))
     sizes = sums.agg(*(F.count_distinct(key) for key in keys)).first()
     tasks = max(movements.sparkSession.sparkContext.defaultParallelism, -(-math.prod(sizes) // GRID_ROWS_PER_TASK))
-    grid = products.repartition(tasks, "product_id").crossJoin(days)
-    return grid.join(broadcast_if_small(sums), keys, "left").select(*keys, F.coalesce(F.col("quantity"), F.lit(0).cast("long")).alias("quantity"))
+
+    cell = F.struct("movement_type", "date", F.coalesce("quantity", F.lit(0).cast("long")).alias("quantity"))
+    moved = F.collect_list(F.when(F.col("date").isNotNull() & F.col("movement_type").isNotNull(), cell))
+    products = sums.where(F.col("product_id").isNotNull()).repartition(tasks, "product_id").groupBy("product_id").agg(moved.alias("moved"))
+    grid = products.crossJoin(F.broadcast(types)).crossJoin(F.broadcast(days))
+    grid = grid.withColumn("moved", F.filter("moved", lambda x: x["movement_type"] == F.col("movement_type")))
+    idle = F.array_except("days", F.col("moved.date"))
+    cells = F.concat(
+        F.transform("moved", lambda x: F.struct(x["date"].alias("date"), x["quantity"].alias("quantity"))),
+        F.transform(idle, lambda day: F.struct(day.alias("date"), F.lit(0).cast("long").alias("quantity"))),
+    )
+    return grid.select("product_id", "movement_type", F.inline(cells)).select(*keys, "quantity")
 
 
 def kpi_machine_hourly(readings: DataFrame) -> DataFrame:

@@ -60,3 +60,10 @@ def test_no_cross_products_or_sort_aggregates(spark, sf_small, name):
     text = plan(getattr(jobs, name)(spark, sf_small))
     for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "SortAggregate"):
         assert node not in text, node
+
+
+def test_dense_inventory_rows_are_not_shuffled(spark, sf_small):
+    """Joining them with the sums would shuffle and sort every combination of day, product and type."""
+    text = jobs.agg_inventory_movements(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join LeftOuter" not in text and "Join Inner, (" not in text
+    assert text.index("Generate inline") < text.index("RepartitionByExpression")
