@@ -19,14 +19,14 @@ from lakeforge.sources.workspace import new_run_folder
 
 
 def _as_one_column(docs: DataFrame) -> DataFrame:
-    """All columns in ``row``, beside the text, so that no name can clash with a new column."""
-    return docs.select(F.struct("*").alias("row"), F.col("text"))
+    """All columns in ``row``, so that no name can clash with a new column."""
+    return docs.select(F.struct("*").alias("row"))
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose text fits one of the languages of the corpus."""
     models = language_id.train_languages(docs)
-    found = language_id.identify_languages(_as_one_column(docs), models, keep=["row"])
+    found = language_id.identify_languages(_as_one_column(docs), models, text="row.text", keep=["row"])
     return found.where(~F.col("rejected")).select("row.*")
 
 
@@ -34,7 +34,7 @@ def not_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that a model of the labelled ones doesn't call toxic."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     model = toxicity.train_toxicity(docs, labels)
-    found = toxicity.score_toxicity(_as_one_column(docs), model, keep=["row"])
+    found = toxicity.score_toxicity(_as_one_column(docs), model, text="row.text", keep=["row"])
     return found.where(F.col("predicted") == 0).select("row.*")
 
 

@@ -25,12 +25,18 @@ def map_texts(
     ``start`` runs once per task and returns the function that turns a list of texts (null is
     None) into one list of values per field. ``keep`` names the input columns to return, by
     default all. An input column that has the name of a new one gives way to it. No shuffle.
+    ``text`` may also be a field of a struct column that is kept, as ``struct.field``; then the text is read
+    from there and not sent to Python a second time.
     """
     new = {f.name.lower() for f in fields}
     kept = [c for c in (docs.columns if keep is None else keep) if c.lower() not in new]
     schema = StructType([docs.schema[c] for c in kept] + fields)
     inner = [f"c{i}" for i in range(len(kept))]
-    source = docs.select(F.col(f"`{text}`").alias("text"), *(F.col(f"`{c}`").alias(i) for c, i in zip(kept, inner)))
+    holder, _, name = text.partition(".")
+    within = holder in kept and text not in docs.columns
+    place = (kept.index(holder), [n.lower() for n in docs.schema[holder].dataType.names].index(name.lower())) if within else None
+    beside = 0 if within else 1  # columns sent besides those kept
+    source = docs.select(*[F.col(f"`{text}`").alias("text")][:beside], *(F.col(f"`{c}`").alias(i) for c, i in zip(kept, inner)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark.sql.pandas.types import to_arrow_type
@@ -40,9 +46,10 @@ def map_texts(
         for batch in batches:
             for at in range(0, batch.num_rows, SLICE_ROWS):
                 part = batch.slice(at, SLICE_ROWS)
-                values = compute(part.column(0).to_pylist())
+                texts = part.column(place[0]).field(place[1]) if place else part.column(0)
+                values = compute(texts.to_pylist())
                 made = [pa.array(v, t) for v, t in zip(values, types)]
-                yield pa.RecordBatch.from_arrays([*part.columns[1:], *made], names=schema.names)
+                yield pa.RecordBatch.from_arrays([*part.columns[beside:], *made], names=schema.names)
 
     return source.mapInArrow(run, schema)
 
