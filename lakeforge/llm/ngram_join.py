@@ -26,10 +26,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, LongType, StructField
 
 from lakeforge.llm.shingles import shingles
-from lakeforge.llm.texts import map_texts
+from lakeforge.llm.texts import SLICE_ROWS
 from lakeforge.operators.components import connected_components
 from lakeforge.sources.workspace import new_run_folder
 
@@ -41,6 +40,7 @@ SLICE = 128
 PARTS, WITHIN = 8, 14
 # Rows of ids that are sent whole to every task at most.
 BROADCAST_ROWS = 500_000
+SUMMARY = "id long, n long, print binary, value binary, part long"
 # Points in a leaf, and children of an inner node, of the R-tree.
 FANOUT = 8
 
@@ -142,26 +142,40 @@ def shingle_group(found: np.ndarray) -> np.ndarray:
     return (found >> np.uint64(64 - PARTS - WITHIN)).astype(np.int64)
 
 
-def shingle_ranks(docs: DataFrame) -> np.ndarray:
-    """For each group of shingles a rank from 0 to 255 that rises with the number of documents, of all ``docs``, that
-    hold one of them. Each task counts its own documents; only the ranks reach the driver."""
+def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For rows (id, text) the size, fingerprint and count vector of each set; then, with a ``part`` and no id, how many
+    documents of this task hold a shingle of each group."""
+    table = np.zeros(1 << (PARTS + WITHIN), np.uint32)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(1 << (PARTS + WITHIN), np.uint32)
-        for batch in batches:
-            for text in batch.column(0):
-                table[shingle_group(shingles(text.as_py()))] += np.uint32(1)
-        held = [(k, _stored_counts(part)) for k, part in enumerate(table.reshape(1 << PARTS, -1)) if part.any()]
-        yield pa.RecordBatch.from_arrays([pa.array([k for k, _ in held], pa.int64()), pa.array([c for _, c in held], pa.binary())], names=["part", "counts"])
+    def made(rows: list[tuple]) -> pa.RecordBatch:
+        kinds = [pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.int64()]
+        columns = list(zip(*rows)) or [[]] * 5
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], names=SUMMARY.split()[::2])
+
+    for batch in batches:
+        for at in range(0, batch.num_rows, SLICE_ROWS):
+            rows = []
+            for id_, text in zip(*(c.to_pylist() for c in batch.slice(at, SLICE_ROWS).columns)):
+                found = shingles(text)
+                table[shingle_group(found)] += np.uint32(1)
+                rows.append((id_, len(found), _fingerprint(found), _stored_counts(count_vector(found)), None))
+            yield made(rows)
+    yield made([(None, None, None, _stored_counts(part), k) for k, part in enumerate(table.reshape(1 << PARTS, -1)) if part.any()])
+
+
+def shingle_ranks(docs: DataFrame, summaries: DataFrame | None = None) -> np.ndarray:
+    """For each group of shingles a rank from 0 to 255 that rises with the number of documents, of all ``docs``, that
+    hold one of them. Each task counts its own documents, unless their ``summaries`` are there already; only the ranks reach the driver."""
 
     def add(part: pa.Table) -> pa.Table:
         total = np.zeros(1 << WITHIN, np.int64)
-        for stored in part["counts"]:
+        for stored in part["value"]:
             total += _counts(stored.as_py())
         ranks = np.minimum(255, 8 * np.log2(total + 1)).astype(np.uint8)
         return pa.table({"part": part["part"][:1], "ranks": pa.array([ranks.tobytes()], pa.binary())})
 
-    counted = docs.select("text").mapInArrow(count, "part long, counts binary")
+    summaries = summaries or docs.select(F.lit(None).cast("long"), "text").mapInArrow(_summaries, SUMMARY)
+    counted = summaries.where(F.col("part").isNotNull()).select("part", "value")
     out = np.zeros((1 << PARTS, 1 << WITHIN), np.uint8)
     for part, ranks in counted.groupBy("part").applyInArrow(add, "part long, ranks binary").collect():
         out[part] = np.frombuffer(ranks, np.uint8)
@@ -191,6 +205,26 @@ def _keys(ranks, percent: int):
     return run
 
 
+def _leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (leader, id) from rows (key, id) in ascending order: the smallest id of each key with every other one, and
+    with itself if there is another."""
+    last = None
+    for batch in batches:
+        keys, ids = (c.to_numpy() for c in batch.columns)
+        if not len(keys):
+            continue
+        starts = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+        first = ids[starts]
+        if last and last[0] == keys[0]:
+            first[0] = last[1]
+        leader = np.repeat(first, np.diff(np.append(starts, len(keys))))
+        last = keys[-1], leader[-1]
+        others = leader != ids
+        own = np.unique(leader[others])
+        columns = np.concatenate((leader[others], own)), np.concatenate((ids[others], own))
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["leader", "id"])
+
+
 def _by_slice(groups: DataFrame, solve, percent: int, columns: list[str]) -> DataFrame:
     """``solve`` applied to the rows (id, side, value) of each slice (leader, part) of ``groups``,
     one slice in memory at a time."""
@@ -221,38 +255,35 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     their sets is ``percent`` % or more. Ids must be integers.
     """
     docs = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    ranks = docs.sparkSession.sparkContext.broadcast(shingle_ranks(docs))
+    summaries = _stored(docs.mapInArrow(_summaries, SUMMARY), new_run_folder(docs.sparkSession, "summaries"), "sets")
+    ranks = docs.sparkSession.sparkContext.broadcast(shingle_ranks(docs, summaries))
     keys = docs.mapInArrow(_keys(ranks, percent), "key long, id long")
-    return groups_by_keys(docs, keys, percent).withColumnRenamed("id", key)
+    return groups_by_keys(docs, keys, percent, summaries).withColumnRenamed("id", key)
 
 
-def groups_by_keys(docs: DataFrame, keys: DataFrame, percent: int) -> DataFrame:
-    """``(id, n_shingles, component_id)`` for ``docs`` (id, text), with all links between
-    documents that share one of ``keys`` (key, id), and between equal sets."""
-    spark = docs.sparkSession
-    folder = new_run_folder(spark, "near-duplicates")
+def _stored(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    rows.write.parquet(os.path.join(folder, name))
+    # Files of ids are many times smaller than the ids in memory, so their size is no reason to broadcast them.
+    return rows.sparkSession.read.parquet(os.path.join(folder, name)).hint("merge")
 
-    def stored(rows: DataFrame, name: str) -> DataFrame:
-        rows.write.parquet(os.path.join(folder, name))
-        # Files of ids are many times smaller than the ids in memory, so their size is no reason to broadcast them.
-        return spark.read.parquet(os.path.join(folder, name)).hint("merge")
 
-    def summaries():
-        def compute(texts):
-            found = [shingles(t) for t in texts]
-            return [[len(s) for s in found], [_fingerprint(s) for s in found], [_stored_counts(count_vector(s)) for s in found]]
+def groups_by_keys(docs: DataFrame, keys: DataFrame, percent: int, summaries: DataFrame | None = None) -> DataFrame:
+    """``(id, n_shingles, component_id)`` for ``docs`` (id, text), with all links between
+    documents that share one of ``keys`` (key, id), and between equal sets. ``summaries`` are those of ``docs``, if
+    they are stored already."""
+    folder = new_run_folder(docs.sparkSession, "near-duplicates")
 
-        return compute
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        return _stored(rows, folder, name)
 
-    fields = [StructField("n", LongType()), StructField("print", BinaryType()), StructField("value", BinaryType())]
-    prints = stored(map_texts(docs, "text", summaries, fields, keep=["id"]), "prints")
+    summaries = summaries or stored(docs.select("id", "text").mapInArrow(_summaries, SUMMARY), "sets")
+    prints = summaries.where(F.col("part").isNull()).select("id", "n", "print", "value")
 
     sets = prints.where(F.col("n") > 0).groupBy("print").agg(F.min("id").alias("a"), F.count(F.lit(1)).alias("copies"))
     equal = stored(prints.join(sets.where(F.col("copies") > 1), "print").select("a", F.col("id").alias("b")), "equal")
 
-    keys = keys.repartition("key")
-    bounds = keys.groupBy("key").agg(F.min("id").alias("leader"), F.max("id").alias("last"))
-    met = keys.join(bounds.where(F.col("leader") < F.col("last")), "key").select("leader", "id").distinct()
+    # Sorted keys show the smallest id of each at once, so they needn't be joined with it.
+    met = keys.repartition("key").sortWithinPartitions("key", "id").mapInArrow(_leaders, "leader long, id long").distinct()
     one = met.join(equal.distinct(), F.col("id") == F.col("b"), "left").select("leader", F.coalesce("a", "id").alias("id"))
     met = stored(one.distinct(), "met")
 

@@ -6,6 +6,7 @@ import os
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from lakeforge.llm import fingerprints, licenses, ngram_join, packing, piece_search, token_files, top_k, url_filter
@@ -231,3 +232,19 @@ def test_licence_scan_keeps_columns_of_any_name(spark):
     assert found.columns == ["path", "directory", "row", "license", "similarity", "inherited_from"]
     assert sorted(tuple(r)[:4] for r in found.collect()) == [("a/LICENSE", "d", 1, "MIT"), ("a/b.txt", "e", 2, "MIT")]
     assert licenses.file_licenses(files.limit(0)).isEmpty()
+
+
+def test_leaders_of_sorted_keys():
+    rows = [(1, 4), (1, 4), (2, 3), (2, 5), (2, 7), (3, 6), (4, 1), (4, 2)]
+    for size in (1, 3, 8):
+        batches = [pa.RecordBatch.from_pylist([{"key": k, "id": i} for k, i in rows[at : at + size]]) for at in range(0, len(rows), size)]
+        found = {(r["leader"], r["id"]) for batch in ngram_join._leaders(iter(batches)) for r in batch.to_pylist()}
+        assert found == {(3, 3), (3, 5), (3, 7), (1, 1), (1, 2)}
+
+
+def test_texts_are_cut_into_shingles_twice_before_the_join(spark, tmp_path, monkeypatch):
+    """Once for the summaries and counts, once for the keys."""
+    passes, real = [], type(spark.range(1)).mapInArrow
+    monkeypatch.setattr(type(spark.range(1)), "mapInArrow", lambda df, *rest, **more: passes.append(df.columns) or real(df, *rest, **more))
+    ngram_join.near_duplicate_groups(spark.createDataFrame([(1, "a b c d e f"), (2, "a b c d e f")], "doc_id long, text string"))
+    assert passes.count(["id", "text"]) == 2 and ["text"] not in passes
