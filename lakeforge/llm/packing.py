@@ -19,7 +19,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeforge.llm.texts import SLICE_ROWS
 from lakeforge.llm.token_ids import REMEMBERED, word_encoder
 
 # Sequences that are filled together.
@@ -97,15 +96,13 @@ def pack_documents(
 
         for batch in batches:
             kind = batch.column(0).type
-            for at in range(0, batch.num_rows, SLICE_ROWS):
-                part = batch.slice(at, SLICE_ROWS)
-                for name, ids in zip(part.column(0).to_pylist(), encoder.encode(part.column(1).to_pylist())):
-                    ids += end
-                    total = len(ids) // 4
-                    held += total
-                    waiting += [(name, k, ids[4 * k : 4 * (k + capacity)], total) for k in range(0, total, capacity)]
-                    if held >= TOGETHER * capacity:
-                        yield fill(held // capacity, capacity)
+            for name, ids in encoder.encode_rows(batch):
+                ids += end
+                total = len(ids) // 4
+                held += total
+                waiting += [(name, k, ids[4 * k : 4 * (k + capacity)], total) for k in range(0, total, capacity)]
+                if held >= TOGETHER * capacity:
+                    yield fill(held // capacity, capacity)
         if held >= capacity:
             yield fill(held // capacity, capacity)
         for size in powers_of_two(held):

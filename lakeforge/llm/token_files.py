@@ -105,7 +105,7 @@ def write_token_files(
         for batch in batches:
             for at in range(0, batch.num_rows, SLICE_ROWS):
                 rows = batch.slice(at, SLICE_ROWS)
-                for name, ids in zip(rows.column(0).to_pylist(), encoder.encode(rows.column(1).to_pylist())):
+                for name, ids in zip(rows.column(0).to_pylist(), encoder.encode(rows.column(1))):
                     names.append(name)
                     held.append(ids + end)
                     size += len(ids) // 4 + 1

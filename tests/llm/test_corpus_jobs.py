@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from lakeforge.llm import fingerprints, licenses, ngram_join, packing, piece_search, token_files, top_k, url_filter
-from lakeforge.llm.token_ids import tokenizer_file
+from lakeforge.llm.token_ids import WordEncoder, tokenizer_file
 
 DOCS = "doc_id long, text string, id string"
 
@@ -134,6 +134,18 @@ def test_token_files_and_packing(spark, scratch):
         assert [o for o, _ in sorted(parts)] == np.cumsum([0, *(n for _, n in sorted(parts))])[:-1].tolist()
 
 
+def test_words_are_encoded_once_however_they_are_written():
+    encoder = WordEncoder(tokenizer_file())
+    odd = ["Table table, TABLE!! (table)", None, "", " \n ", "J\u030c. \u20ac. e\u0301, x\u00a0y\u2028z; it's. <|ENDOFTEXT|> a<|endoftext|>.", "\u00c9t\u00e9, \u0416\u0443\u043a 42. \x1cq ***"]
+    want = [encoder.tokenizer.encode(t or "", add_special_tokens=False).ids for t in odd]
+    for remembered in (encoder.remembered, -1):  # the second time, everything moves on from the older words
+        encoder.remembered = remembered
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(pa.array(odd))] == want
+    encoder = WordEncoder(tokenizer_file())
+    encoder.encode(pa.array(["Table table, TABLE!! table", "tAble,"]))
+    assert set(encoder.known) == {"", "table", ",", "!!"}
+
+
 def test_pieces_are_cut_only_where_no_sequence_has_room():
     sizes = np.array([3050] * 100 + [1700] * 200 + [1000])
     laid = packing.balanced(sizes, 200, 4096)
