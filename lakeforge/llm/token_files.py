@@ -21,7 +21,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeforge.llm.texts import SLICE_ROWS
 from lakeforge.llm.token_ids import word_encoder
 from lakeforge.operators.joins import broadcast_if_small
 
@@ -103,16 +102,14 @@ def write_token_files(
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types)], names=CHUNKS.split()[::2])
 
         for batch in batches:
-            for at in range(0, batch.num_rows, SLICE_ROWS):
-                rows = batch.slice(at, SLICE_ROWS)
-                for name, ids in zip(rows.column(0).to_pylist(), encoder.encode(rows.column(1))):
-                    names.append(name)
-                    held.append(ids + end)
-                    size += len(ids) // 4 + 1
-                    if size >= CHUNK:
-                        yield closed()
-                        chunk, start = chunk + 1, start + size
-                        names, held, size = [], [], 0
+            for name, ids in encoder.encode_rows(batch):
+                names.append(name)
+                held.append(ids + end)
+                size += len(ids) // 4 + 1
+                if size >= CHUNK:
+                    yield closed()
+                    chunk, start = chunk + 1, start + size
+                    names, held, size = [], [], 0
         if held:
             yield closed()
 
