@@ -54,6 +54,11 @@ class PieceSearch:
         for piece in list(self.pieces):  # beginnings of pieces that are none themselves
             for end in range(1, len(piece)):
                 self.pieces.setdefault(piece[:end], ())
+        # For each beginning of a piece, the letters that may follow it: what follows those in turn, and the piece that they end.
+        follow = {piece: {} for piece in ["", *self.pieces]}
+        for piece, found in self.pieces.items():
+            follow[piece[:-1]][piece[-1]] = follow[piece], found
+        self.letters = follow[""]
         self.fallback = rare - math.log(256)
         self.known: dict[str, tuple] = {}
         self.older: dict[str, tuple] = {}
@@ -61,26 +66,27 @@ class PieceSearch:
 
     def lattice(self, word: str) -> tuple[list[list[tuple]], list[float]]:
         """For each place in a word the arcs (start, (score, ids)) of all pieces that end there, and the best score up to it."""
-        size, look = len(word), self.pieces.get
+        size, letters = len(word), self.letters
         arcs, best = [[] for _ in range(size + 1)], [0.0] + [-math.inf] * size
         for start, single in enumerate(word):
-            here, end = best[start], start + 1
-            piece = look(single)
-            if not piece:
+            here, end = best[start], start
+            step = letters.get(single)
+            if not (step and step[1]):
                 ids = tuple(self.bytes.get(b, self.model.unk_id()) for b in single.encode("utf-8", "surrogatepass"))
                 score = self.fallback * len(ids)
-                arcs[end].append((start, (score, ids)))
-                if here + score > best[end]:
-                    best[end] = here + score
-            while piece is not None:  # some piece begins like this
+                arcs[end + 1].append((start, (score, ids)))
+                if here + score > best[end + 1]:
+                    best[end + 1] = here + score
+            while step:  # some piece begins like this
+                follow, piece = step
+                end += 1
                 if piece:
                     arcs[end].append((start, piece))
                     if (total := here + piece[0]) > best[end]:
                         best[end] = total
                 if end == size:
                     break
-                end += 1
-                piece = look(word[start:end])
+                step = follow.get(word[end])
         return arcs, best
 
     def search(self, word: str) -> list[tuple[float, bytes]]:

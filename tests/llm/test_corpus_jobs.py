@@ -146,6 +146,15 @@ def test_words_are_encoded_once_however_they_are_written():
     assert set(encoder.known) == {"", "table", ",", "!!"}
 
 
+def test_every_piece_is_found_letter_by_letter():
+    search = piece_search.PieceSearch(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    for piece, wanted in search.pieces.items():
+        follow, found = search.letters, None
+        for letter in piece:
+            follow, found = follow[letter]
+        assert found == wanted
+
+
 def test_pieces_are_cut_only_where_no_sequence_has_room():
     sizes = np.array([3050] * 100 + [1700] * 200 + [1000])
     laid = packing.balanced(sizes, 200, 4096)
