@@ -20,7 +20,7 @@ REMEMBERED = 160_000_000
 # What a word takes besides its characters and ids.
 ENTRY = 190
 # Bytes of text from which a slice of rows is closed.
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 2_000_000
 PUNCTUATION = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
